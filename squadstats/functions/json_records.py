@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadstats.functions.numbers import INT_TEXT
@@ -89,9 +89,8 @@ def _single_object(text: Column, parsed: Column) -> Column:
     )
 
 
-def _int_ok(value: Column) -> Column:
+def _int_ok(kind: Column, value: Column) -> Column:
     """A JSON integer in 32-bit range, or a JSON string holding one."""
-    kind = F.schema_of_variant(value)
     as_long = F.try_variant_get(value, "$", "long")
     as_text = F.try_variant_get(value, "$", "string")
     return (
@@ -101,80 +100,98 @@ def _int_ok(value: Column) -> Column:
     )
 
 
-def decode_object(
-    text: Column,
-    fields: list[str],
-    int_fields: Iterable[str] = (),
-    nullable_fields: Iterable[str] = (),
-    unknown_keys: str = "fail",
-) -> tuple[Column, Column]:
-    """Decode one JSON object text.
+def _stage(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Adds ``columns`` behind a one-row generator.
 
-    Returns ``(reason, record)``: ``reason`` is null for a valid text and
-    otherwise the first of ``REASONS`` that applies; ``record`` is the struct of
-    ``fields`` (null when ``reason`` is set). ``unknown_keys="ignore"`` accepts
-    keys outside ``fields``.
+    Later expressions refer to these columns many times; the generator keeps
+    the optimizer from substituting their definitions into every reference
+    (and into filters pushed below them), so each is computed once per row.
     """
-    return decode_parsed(text, F.try_parse_json(text), fields, int_fields, nullable_fields, unknown_keys)
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
 
 
-def decode_parsed(
-    text: Column | None,
-    parsed: Column,
+def decode_objects(
+    df: DataFrame,
     fields: list[str],
     int_fields: Iterable[str] = (),
     nullable_fields: Iterable[str] = (),
     unknown_keys: str = "fail",
-) -> tuple[Column, Column]:
-    """As ``decode_object`` for an already parsed VARIANT. With ``text`` None the
-    shape check only requires ``parsed`` to be an object (used for array
-    elements, whose enclosing text was checked as a whole)."""
+    text_col: str | None = "line",
+    parsed_col: str | None = None,
+    reason_col: str = "_reason",
+    record_col: str = "_record",
+) -> DataFrame:
+    """Adds ``reason_col`` and ``record_col`` for the JSON object in ``text_col``.
+
+    ``reason_col`` is null for a valid object and otherwise the first of
+    ``REASONS`` that applies; ``record_col`` is the struct of ``fields`` (null
+    when the object is invalid). ``unknown_keys="ignore"`` accepts keys outside
+    ``fields``. With ``parsed_col`` (a VARIANT) instead of ``text_col`` the value
+    is only required to be an object; its enclosing text is checked elsewhere.
+
+    Each stage is its own projection over named columns, so every text is
+    parsed once however many fields refer to it.
+    """
     if unknown_keys not in ("fail", "ignore"):
         raise ValueError("unknown_keys must be 'fail' or 'ignore'")
     int_fields = set(int_fields)
     nullable_fields = set(nullable_fields)
+    temp = ["_dv", "_dshape", "_dm", "_dval", "_dkind"]
 
-    if text is None:
-        well_formed = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    if parsed_col is None:
+        text = F.col(text_col)
+        staged = _stage(df, {"_dv": F.try_parse_json(text)})
+        shape = _single_object(text, F.col("_dv"))
     else:
-        well_formed = _single_object(text, parsed)
-    members = F.try_variant_get(parsed, "$", "map<string,variant>")
-    expected = F.array(*[F.lit(f) for f in fields])
-    unknown = F.size(F.array_except(F.map_keys(members), expected)) > 0
-    missing = F.size(F.array_except(expected, F.map_keys(members))) > 0
-
-    def member(name: str) -> Column:
-        return F.element_at(members, F.lit(name))
+        staged = df.withColumn("_dv", F.col(parsed_col))
+        shape = F.coalesce(F.schema_of_variant("_dv").startswith("OBJECT"), F.lit(False))
+    staged = _stage(
+        staged,
+        {
+            "_dshape": shape,
+            "_dm": F.when(shape, F.try_variant_get("_dv", "$", "map<string,variant>")),
+        },
+    )
+    staged = _stage(
+        staged, {"_dval": F.struct(*[F.element_at("_dm", F.lit(f)).alias(f) for f in fields])}
+    )
+    staged = _stage(
+        staged,
+        {"_dkind": F.struct(*[F.schema_of_variant(F.col("_dval")[f]).alias(f) for f in fields])},
+    )
 
-    null_checks = [
-        F.is_variant_null(member(f)) for f in fields if f not in nullable_fields
-    ]
-    type_checks = []
+    expected = F.array(*[F.lit(f) for f in fields])
+    keys = F.map_keys("_dm")
+    unknown = F.size(F.array_except(keys, expected)) > 0
+    missing = F.lit(False)
+    for f in fields:
+        missing = missing | F.col("_dval")[f].isNull()
+    null_field = F.lit(False)
     for f in fields:
-        value = member(f)
-        ok = _int_ok(value) if f in int_fields else F.schema_of_variant(value) == "STRING"
+        if f not in nullable_fields:
+            null_field = null_field | (F.col("_dkind")[f] == "VOID")
+    wrong_type = F.lit(False)
+    for f in fields:
+        kind = F.col("_dkind")[f]
+        ok = _int_ok(kind, F.col("_dval")[f]) if f in int_fields else kind == "STRING"
         if f in nullable_fields:
-            ok = F.is_variant_null(value) | ok
-        type_checks.append(~ok)
-
-    def any_of(conditions: list[Column]) -> Column:
-        out = F.lit(False)
-        for c in conditions:
-            out = out | c
-        return out
+            ok = (kind == "VOID") | ok
+        wrong_type = wrong_type | ~ok
 
-    reason = F.when(~well_formed, F.lit("malformed"))
+    reason = F.when(~F.col("_dshape"), F.lit("malformed"))
     if unknown_keys == "fail":
         reason = reason.when(unknown, F.lit("unknown_key"))
     reason = (
         reason.when(missing, F.lit("missing_key"))
-        .when(any_of(null_checks), F.lit("null_field"))
-        .when(any_of(type_checks), F.lit("wrong_type"))
+        .when(null_field, F.lit("null_field"))
+        .when(wrong_type, F.lit("wrong_type"))
     )
+    staged = _stage(staged, {reason_col: reason})
 
-    values = []
-    for f in fields:
-        target = "int" if f in int_fields else "string"
-        values.append(F.try_variant_get(member(f), "$", target).alias(f))
-    record = F.when(reason.isNull(), F.struct(*values))
-    return reason, record
+    values = [
+        F.try_variant_get(F.col("_dval")[f], "$", "int" if f in int_fields else "string").alias(f)
+        for f in fields
+    ]
+    staged = staged.withColumn(record_col, F.when(F.col(reason_col).isNull(), F.struct(*values)))
+    return staged.drop(*temp)

@@ -71,7 +71,7 @@ def assemble_team_record(
     columns: list[Column] = [F.col(k) for k in keys_before]
     columns += [
         team.alias("teamName"),
-        (total_goals_value(team) if strict else F.col("_total_goals").cast("int")).alias("teamTotalGoals"),
+        (total_goals_value(team) if strict else F.col("_total_goals").try_cast("int")).alias("teamTotalGoals"),
         ranking.alias("fifaRanking"),
         F.col("_sponsor").alias("nationalTeamKitSponsor"),
     ]
@@ -132,12 +132,17 @@ def _table_leaderboard(name: str) -> Column:
     return F.struct(players.alias("players"), value.alias(metric.value)).alias(name)
 
 
-def to_table_rows(team_records: DataFrame, ingestion_time: dt.datetime | str | None = None) -> DataFrame:
+def to_table_rows(
+    team_records: DataFrame,
+    ingestion_time: dt.datetime | str | None = None,
+    keys_before: Sequence[str] = (),
+) -> DataFrame:
     """The stored table shape: numbers widened to bigint, leaderboard values and
     listed appearances parsed (null where the text does not parse), rates
     stored as the double of their shortest decimal text, keeper left as text,
     and ``ingestionDate`` set to one instant for the run."""
-    columns: list[Column] = [
+    columns: list[Column] = [F.col(k) for k in keys_before]
+    columns += [
         F.col("teamName"),
         F.col("teamTotalGoals").cast("long").alias("teamTotalGoals"),
         F.col("fifaRanking").cast("long").alias("fifaRanking"),
