@@ -37,7 +37,7 @@ def _rankings(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "team_rankings")
 
 
-def _new_stats_table(spark: SparkSession) -> str:
+def new_stats_table(spark: SparkSession) -> str:
     name = f"team_stats_{uuid.uuid4().hex[:12]}"
     stats_table.create_stats_table(spark, name, new_folder(spark, name))
     return name
@@ -47,14 +47,14 @@ def _new_stats_table(spark: SparkSession) -> str:
 
 
 def team_stats_job(spark: SparkSession, d: str) -> DataFrame:
-    table = _new_stats_table(spark)
+    table = new_stats_table(spark)
     return batch_job.team_stats_job(
         spark, read_table(spark, d, "player_lines"), read_table(spark, d, "ranking_lines"), table, LOAD_TIME
     )
 
 
 def team_stats_job_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    table = _new_stats_table(spark)
+    table = new_stats_table(spark)
     return batch_job.team_stats_job_quarantine(
         spark,
         read_table(spark, d, "player_lines"),
@@ -66,7 +66,7 @@ def team_stats_job_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def daily_team_stats_loads(spark: SparkSession, d: str) -> DataFrame:
-    table = _new_stats_table(spark)
+    table = new_stats_table(spark)
     rows, _failed = batch_job.daily_team_stats_loads(
         spark,
         read_table(spark, d, "player_lines"),
@@ -82,8 +82,9 @@ def stream_team_stats(spark: SparkSession, d: str) -> DataFrame:
     lines_schema = read_table(spark, d, "player_lines").schema
     stream = (
         spark.readStream.schema(lines_schema)
+        .option("pathGlobFilter", "player_lines.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(f"{d.rstrip('/')}/player_lines.parquet")
+        .parquet(d)
     )
     state = new_folder(spark, "stream")
     query = team_stats_stream.start_team_stats_stream(
@@ -293,20 +294,20 @@ def _table_rows_at(spark: SparkSession, d: str, when: str) -> DataFrame:
 
 
 def append_stats_table(spark: SparkSession, d: str) -> DataFrame:
-    table = _new_stats_table(spark)
+    table = new_stats_table(spark)
     stats_table.append_stats_table(spark, _table_rows_at(spark, d, LOAD_TIME), table)
     return stats_table.read_stats_table(spark, table)
 
 
 def latest_team_stats(spark: SparkSession, d: str) -> DataFrame:
-    table = _new_stats_table(spark)
+    table = new_stats_table(spark)
     stats_table.append_stats_table(spark, _table_rows_at(spark, d, LOAD_TIME), table)
     stats_table.append_stats_table(spark, _table_rows_at(spark, d, LATER_LOAD_TIME), table)
     return stats_table.latest_team_stats(stats_table.read_stats_table(spark, table))
 
 
 def upsert_team_stats(spark: SparkSession, d: str) -> DataFrame:
-    table = _new_stats_table(spark)
+    table = new_stats_table(spark)
     first = _table_rows_at(spark, d, LOAD_TIME)
     stats_table.append_stats_table(spark, first, table)
     stats_table.append_stats_table(spark, first, table)
@@ -316,7 +317,7 @@ def upsert_team_stats(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stats_for_day(spark: SparkSession, d: str) -> DataFrame:
-    table = _new_stats_table(spark)
+    table = new_stats_table(spark)
     stats_table.append_stats_table(spark, _table_rows_at(spark, d, LOAD_TIME), table)
     stats_table.append_stats_table(spark, _table_rows_at(spark, d, LATER_LOAD_TIME), table)
     return stats_table.stats_for_day(spark, table, LOAD_TIME[:10])

@@ -48,7 +48,7 @@ def attach_ranking(
 
 def team_rankings(players: DataFrame, rankings: DataFrame, order: str = "rank_line") -> DataFrame:
     """Each distinct nationality with its looked-up ranking; fails on an unknown team."""
-    teams = players.groupBy(F.col("nationality").alias("teamName")).agg()
+    teams = players.select(F.col("nationality").alias("teamName")).distinct()
     return attach_ranking(teams, rankings, order=order).select("teamName", "fifaRanking")
 
 
