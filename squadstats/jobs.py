@@ -49,7 +49,7 @@ def new_stats_table(spark: SparkSession) -> str:
 def team_stats_job(spark: SparkSession, d: str) -> DataFrame:
     table = new_stats_table(spark)
     return batch_job.team_stats_job(
-        spark, read_table(spark, d, "player_lines"), read_table(spark, d, "ranking_lines"), table, LOAD_TIME
+        spark, read_table(spark, d, "player_lines", spread=True), read_table(spark, d, "ranking_lines"), table, LOAD_TIME
     )
 
 
@@ -57,7 +57,7 @@ def team_stats_job_quarantine(spark: SparkSession, d: str) -> DataFrame:
     table = new_stats_table(spark)
     return batch_job.team_stats_job_quarantine(
         spark,
-        read_table(spark, d, "player_lines"),
+        read_table(spark, d, "player_lines", spread=True),
         read_table(spark, d, "ranking_lines"),
         table,
         new_folder(spark, "quarantine"),
@@ -69,7 +69,7 @@ def daily_team_stats_loads(spark: SparkSession, d: str) -> DataFrame:
     table = new_stats_table(spark)
     rows, _failed = batch_job.daily_team_stats_loads(
         spark,
-        read_table(spark, d, "player_lines"),
+        read_table(spark, d, "player_lines", spread=True),
         read_table(spark, d, "ranking_lines"),
         table,
         new_folder(spark, "quarantine"),
@@ -79,7 +79,7 @@ def daily_team_stats_loads(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_team_stats(spark: SparkSession, d: str) -> DataFrame:
-    lines_schema = read_table(spark, d, "player_lines").schema
+    lines_schema = read_table(spark, d, "player_lines", spread=True).schema
     stream = (
         spark.readStream.schema(lines_schema)
         .option("pathGlobFilter", "player_lines.parquet")
@@ -98,15 +98,15 @@ def stream_team_stats(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_players(spark: SparkSession, d: str) -> DataFrame:
-    return json_lines.scan_players(read_table(spark, d, "player_lines"))
+    return json_lines.scan_players(read_table(spark, d, "player_lines", spread=True))
 
 
 def decode_players_lenient(spark: SparkSession, d: str) -> DataFrame:
-    return json_lines.scan_players(read_table(spark, d, "player_lines"), unknown_keys="ignore")
+    return json_lines.scan_players(read_table(spark, d, "player_lines", spread=True), unknown_keys="ignore")
 
 
 def bad_player_lines(spark: SparkSession, d: str) -> DataFrame:
-    return json_lines.bad_player_lines(read_table(spark, d, "player_lines"))
+    return json_lines.bad_player_lines(read_table(spark, d, "player_lines", spread=True))
 
 
 def scan_rankings(spark: SparkSession, d: str) -> DataFrame:
@@ -114,11 +114,11 @@ def scan_rankings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_json_array(spark: SparkSession, d: str) -> DataFrame:
-    return json_arrays.scan_json_array(read_table(spark, d, "team_files"))
+    return json_arrays.scan_json_array(read_table(spark, d, "team_files", spread=True))
 
 
 def team_stats_from_array_files(spark: SparkSession, d: str) -> DataFrame:
-    players = json_arrays.scan_json_array(read_table(spark, d, "team_files"))
+    players = json_arrays.scan_json_array(read_table(spark, d, "team_files", spread=True))
     return ts.team_stats(players, _rankings(spark, d), order=["file_name", "element_pos"])
 
 
