@@ -78,6 +78,12 @@ def daily_team_stats_loads(spark: SparkSession, d: str) -> DataFrame:
     return rows
 
 
+def load_day_problems(spark: SparkSession, d: str) -> DataFrame:
+    return batch_job.load_day_problems(
+        spark, read_table(spark, d, "player_lines", spread=True), read_table(spark, d, "ranking_lines")
+    )
+
+
 def stream_team_stats(spark: SparkSession, d: str) -> DataFrame:
     lines_schema = read_table(spark, d, "player_lines", spread=True).schema
     stream = (
@@ -278,6 +284,10 @@ def team_stats_preflight(spark: SparkSession, d: str) -> DataFrame:
     return quality.team_stats_preflight(_players(spark, d), _rankings(spark, d))
 
 
+def ranking_drift(spark: SparkSession, d: str) -> DataFrame:
+    return quality.ranking_drift(_players(spark, d), _rankings(spark, d))
+
+
 def leader_spelling_splits(spark: SparkSession, d: str) -> DataFrame:
     return quality.leader_spelling_splits(_players(spark, d))
 

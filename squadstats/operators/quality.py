@@ -122,20 +122,39 @@ def team_stats_preflight(players: DataFrame, rankings: DataFrame) -> DataFrame:
         .select(F.lit("").alias("teamName"), F.lit("empty_nationality").alias("problem"))
     )
     kept = players.filter(has_kit_sponsor() & has_position())
-    per_team = kept.groupBy(F.col("nationality").alias("teamName")).agg(
+    return empty.unionByName(team_problems(kept, rankings, []))
+
+
+def team_problems(kept: DataFrame, rankings: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, teamName, problem)`` for every condition that would fail a
+    load on already filtered rows: unranked, no keeper, or a metric that never
+    parses (named ``no_<field>``)."""
+    per_team = kept.groupBy(*keys, F.col("nationality").alias("teamName")).agg(
         F.max(F.col("savePercentage") != MISSING_MARKER).alias("_has_keeper"),
         *[F.count(parsed_value(m.source, m.kind)).alias(f"_n_{m.source}") for m in REPORT_METRICS],
     )
-    names = checked_broadcast(
-        rankings.select(F.col("teamName").alias("_ranked")).distinct()
-    )
+    names = checked_broadcast(rankings.select(F.col("teamName").alias("_ranked")).distinct())
     checked = per_team.join(names, F.col("teamName") == F.col("_ranked"), "left")
     problems = F.array(
         F.when(F.col("_ranked").isNull(), F.lit("unranked")),
         F.when(~F.col("_has_keeper"), F.lit("no_keeper")),
         *[F.when(F.col(f"_n_{m.source}") == 0, F.lit(f"no_{m.source}")) for m in REPORT_METRICS],
     )
-    team_problems = checked.select(
-        "teamName", F.explode(F.array_compact(problems)).alias("problem")
+    return checked.select(*keys, "teamName", F.explode(F.array_compact(problems)).alias("problem"))
+
+
+def ranking_drift(players: DataFrame, rankings: DataFrame, order: str = "rank_line") -> DataFrame:
+    """Per team: the looked-up ranking against the rankings copied into its
+    player records, and how many records carry a different one."""
+    lookup = checked_broadcast(
+        rankings.groupBy("teamName").agg(F.min_by("fifaRanking", order).alias("lookup_ranking"))
+    )
+    joined = players.join(lookup, F.col("nationality") == F.col("teamName"), "left")
+    return joined.groupBy(F.col("nationality").alias("teamName")).agg(
+        F.first("lookup_ranking", ignorenulls=True).alias("lookup_ranking"),
+        F.count_distinct("fifaRanking").alias("record_rankings"),
+        F.count_if(
+            F.col("lookup_ranking").isNull() | (F.col("fifaRanking") != F.col("lookup_ranking"))
+        ).alias("rows_with_other_ranking"),
+        F.count(F.lit(1)).alias("player_rows"),
     )
-    return empty.unionByName(team_problems)
