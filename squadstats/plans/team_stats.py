@@ -27,7 +27,6 @@ from squadstats.operators.leaderboards import (
     first_keeper_agg,
     first_sponsor_agg,
     keeper_value,
-    lead_col,
     leaderboard_struct,
     team_leaders,
     total_goals_agg,
@@ -269,8 +268,7 @@ def team_kit_sponsor(players: DataFrame, order: str | Sequence[str] = "row_ord")
 
 def team_total_goals(players: DataFrame) -> DataFrame:
     """Per team, the sum of whole-number goal counts; beyond 32 bits fails."""
-    rows = players.withColumn(ORDER, F.lit(0))
-    totals = rows.groupBy(TEAM_KEY).agg(total_goals_agg())
+    totals = players.groupBy(TEAM_KEY).agg(total_goals_agg())
     team = F.col(TEAM_KEY)
     return totals.select(team.alias("teamName"), total_goals_value(team).alias("teamTotalGoals"))
 
@@ -281,6 +279,3 @@ def team_player_counts(players: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("player_rows")
     )
 
-
-def leader_lead_columns() -> list[str]:
-    return [lead_col(m) for m in METRICS]
