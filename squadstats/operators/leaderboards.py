@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadstats.functions.numbers import best_first_key, int_value
+from squadstats.functions.numbers import best_first_key, float_core, int_value, parsed_value
 from squadstats.operators.small_tables import checked_broadcast
 from squadstats.operators.typed import player_summary_col
 from squadstats.schemas import KEEPER_FIELDS, MISSING_MARKER, Metric
@@ -175,3 +175,118 @@ def total_goals_value(team: Column) -> Column:
     return F.when(total.between(INT32_MIN, INT32_MAX), total.cast("int")).otherwise(
         F.raise_error(F.concat(F.lit("Total goals out of 32-bit range for team "), team))
     )
+
+
+def _negative_zero(metric: Metric) -> Column:
+    v = parsed_value(metric.source, metric.kind)
+    return (v == F.lit(0.0)) & float_core(metric.source).startswith("-")
+
+
+def best_col(metric: Metric) -> str:
+    return f"_best_{metric.record}"
+
+
+def _positive_zero_col(metric: Metric) -> str:
+    return f"_pos0_{metric.record}"
+
+
+def best_values(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
+    """Pass one of the team record: per key, each metric's greatest value, the
+    goal total, and the order values of the first row and the first keeper row.
+
+    Only fixed-width aggregates (max, min, sum) are used, so with a numeric
+    order column this is a code-generated hash aggregate with partial
+    aggregation per input split.
+    """
+    aggs: list[Column] = []
+    for m in metrics:
+        v = parsed_value(m.source, m.kind)
+        aggs.append(F.max(v).alias(best_col(m)))
+        if m.kind == "float":
+            # 0.0 ranks above -0.0: note whether any zero is positive.
+            aggs.append(F.max(F.when(v == F.lit(0.0), ~_negative_zero(m))).alias(_positive_zero_col(m)))
+    aggs.append(total_goals_agg())
+    aggs.append(F.min(ORDER).alias("_first_ord"))
+    aggs.append(F.min(F.when(F.col("savePercentage") != MISSING_MARKER, F.col(ORDER))).alias("_keeper_ord"))
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def _holds_best(metric: Metric) -> Column:
+    v = parsed_value(metric.source, metric.kind)
+    best = F.col(best_col(metric))
+    same = v == best
+    if metric.kind == "float":
+        positive_zero = F.coalesce(F.col(_positive_zero_col(metric)), F.lit(False))
+        same = same & ((best != F.lit(0.0)) | (_negative_zero(metric) != positive_zero))
+    return same
+
+
+def team_record_groups(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
+    """Per key: ``_lead_*`` and ``_list_*`` for each metric (as
+    ``with_leader_lists`` gives them), ``_total_goals``, ``_sponsor`` (first row)
+    and ``_keeper`` (first row with a save percentage).
+
+    Pass two joins the rows to the broadcast best values and keeps only rows
+    that hold a best value or are a first row; per metric it collects the rows
+    holding the best value in row order. The first of them gives the leader
+    text, and the list is those whose text equals it.
+    """
+    keys = list(keys)
+    small = checked_broadcast(best_values(rows, keys, metrics))
+    picks = [c for c in small.columns if c not in keys and c != "_total_goals"]
+    joined = rows.join(small.select(*keys, *picks), keys)
+    is_first = F.col(ORDER) == F.col("_first_ord")
+    is_keeper = F.col(ORDER) == F.col("_keeper_ord")
+    keep = is_first | is_keeper
+    for m in metrics:
+        keep = keep | _holds_best(m)
+    candidate = {
+        m.record: F.when(
+            _holds_best(m),
+            F.struct(F.col(ORDER).alias("o"), F.col(m.source).alias("t"), player_summary_col().alias("p")),
+        )
+        for m in metrics
+    }
+    keeper = F.struct(*[F.col(f) for f in KEEPER_FIELDS])
+    matched = joined.filter(keep).select(
+        *keys,
+        F.lit(None).cast("long").alias("_total_goals"),
+        F.when(is_first, F.col("nationalTeamKitSponsor")).alias("_sponsor"),
+        F.when(is_keeper, keeper).alias("_keeper"),
+        *[candidate[m.record].alias(f"_cand_{m.record}") for m in metrics],
+    )
+    markers = small.select(
+        *keys,
+        "_total_goals",
+        F.lit(None).cast("string").alias("_sponsor"),
+        F.lit(None).cast(matched.schema["_keeper"].dataType).alias("_keeper"),
+        *[
+            F.lit(None).cast(matched.schema[f"_cand_{m.record}"].dataType).alias(f"_cand_{m.record}")
+            for m in metrics
+        ],
+    )
+    grouped = matched.unionByName(markers).groupBy(*keys).agg(
+        F.first("_total_goals", ignorenulls=True).alias("_total_goals"),
+        F.first("_sponsor", ignorenulls=True).alias("_sponsor"),
+        F.first("_keeper", ignorenulls=True).alias("_keeper"),
+        *[F.array_sort(F.collect_list(f"_cand_{m.record}")).alias(f"_cand_{m.record}") for m in metrics],
+    )
+    out: list[Column] = [F.col(k) for k in keys]
+    out += [F.col("_total_goals"), F.col("_sponsor"), F.col("_keeper")]
+    for m in metrics:
+        cands = F.col(f"_cand_{m.record}")
+        lead = F.get(cands, 0)["t"]
+        listed = F.filter(cands, _spelled_like(lead, m.zero_lists_nobody))
+        out.append(lead.alias(lead_col(m)))
+        out.append(
+            F.transform(listed, lambda x: F.struct(x["o"].alias("o"), x["p"].alias("p"))).alias(list_col(m))
+        )
+    return grouped.select(*out)
+
+
+def _spelled_like(lead: Column, zero_lists_nobody: bool):
+    """Array filter: candidates whose text equals the leader text (and, for
+    goals and assists, none when that text is "0")."""
+    if zero_lists_nobody:
+        return lambda x: (x["t"] == lead) & (lead != F.lit("0"))
+    return lambda x: x["t"] == lead

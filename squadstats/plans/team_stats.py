@@ -31,6 +31,7 @@ from squadstats.operators.leaderboards import (
     team_leaders,
     total_goals_agg,
     total_goals_value,
+    team_record_groups,
     with_leader_lists,
     with_order,
 )
@@ -47,14 +48,7 @@ def team_groups(
 ) -> DataFrame:
     """Per key: leader texts and lists of all seven metrics, goal total, first
     sponsor and first keeper (internal column names)."""
-    rows = with_order(players, order)
-    leaders = team_leaders(
-        rows,
-        keys,
-        METRICS,
-        [total_goals_agg(), first_sponsor_agg(), first_keeper_agg()],
-    )
-    return with_leader_lists(rows, leaders, keys, METRICS)
+    return team_record_groups(with_order(players, order), keys, METRICS)
 
 
 def assemble_team_record(
