@@ -1,0 +1 @@
+"""Writers: the day-partitioned stats table and JSON lines export."""

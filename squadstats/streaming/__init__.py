@@ -1,0 +1 @@
+"""Continuous team statistics over landing player lines."""
