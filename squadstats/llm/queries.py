@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadstats.llm import decontaminate, mixing, quality, sharding, simhash
+from squadstats.llm import decontaminate, language, mixing, quality, sharding, simhash, toxicity
 from squadstats.llm.labels import fold
 from squadstats.llm.staging import stage
 from squadstats.sources.tables import read_table
@@ -77,3 +77,30 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, by models learnt from four fifths of the labels."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+    return scored.select(
+        "doc_id",
+        (fold(F.col("doc_id"), 5) == 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def text_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by models learnt from two thirds of the documents."""
+    documents = read_table(spark, tables_dir, "documents")
+    fitted = language.fit_languages(documents.where(fold(F.col("doc_id"), 3) != 1))
+    found = F.col("language")
+    return language.identify_language(documents.select("doc_id", "text"), fitted).select(
+        "doc_id",
+        (fold(F.col("doc_id"), 3) == 1).alias("held_out"),
+        found["language"].alias("lang_pred"),
+        found["score"].alias("score"),
+        found["accepted"].alias("accepted"),
+    )
