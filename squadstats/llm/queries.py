@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadstats.llm import decontaminate, language, mixing, quality, sharding, simhash, toxicity
+from squadstats.llm import decontaminate, language, mixing, quality, sharding, simhash, substrings, toxicity, vectors
 from squadstats.llm.labels import fold
 from squadstats.llm.staging import stage
 from squadstats.sources.tables import read_table
@@ -104,3 +104,27 @@ def text_language(spark: SparkSession, tables_dir: str) -> DataFrame:
         found["score"].alias("score"),
         found["accepted"].alias("accepted"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere too."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = F.col("kept")
+    return substrings.drop_repeated_passages(documents).select(
+        "doc_id",
+        kept["n_words"].alias("n_words"),
+        kept["n_removed"].alias("n_removed"),
+        F.sha2(kept["text"], 256).alias("kept_sha256"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with the number of near duplicates of its label and the group they form."""
+    embeddings = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    found = F.col("links")
+    return vectors.link_vectors(embeddings, least_cosine=0.93).select(
+        "vec_id",
+        found["n_links"].alias("n_links"),
+        found["component_id"].alias("component_id"),
+        (F.col("vec_id") == found["component_id"]).alias("kept"),
+    )
