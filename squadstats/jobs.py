@@ -67,12 +67,13 @@ def team_stats_job_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 def daily_team_stats_loads(spark: SparkSession, d: str) -> DataFrame:
     table = new_stats_table(spark)
-    rows, _failed = batch_job.daily_team_stats_loads(
+    rows, _failed_days = batch_job.daily_team_stats_loads(
         spark,
         read_table(spark, d, "player_lines", spread=True),
         read_table(spark, d, "ranking_lines"),
         table,
         new_folder(spark, "quarantine"),
+        new_folder(spark, "failed-days"),
         LOAD_TIME,
     )
     return rows
@@ -322,7 +323,7 @@ def upsert_team_stats(spark: SparkSession, d: str) -> DataFrame:
     stats_table.append_stats_table(spark, first, table)
     stats_table.append_stats_table(spark, first, table)
     rerun = _table_rows_at(spark, d, SAME_DAY_LATER_TIME)
-    stats_table.upsert_team_stats(spark, rerun, table, new_folder(spark, "upsert"))
+    stats_table.upsert_team_stats(spark, rerun, table)
     return stats_table.read_stats_table(spark, table)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 NATIONALITY_MESSAGE = "Player nationality name cannot be null or empty"
 
 
-def _guard(bad: Column, message: Column | str, keep: Column | None = None) -> Column:
+def guard(bad: Column, message: Column | str, keep: Column | None = None) -> Column:
     """Filter condition: raise on a bad row, else apply ``keep``.
 
     Written as one filter so that the optimizer can neither prune the check
@@ -24,7 +24,7 @@ def empty_nationality(col: str = "nationality") -> Column:
 
 def validate_players(players: DataFrame) -> DataFrame:
     """All rows unchanged; fails on a null or empty nationality (' ' passes)."""
-    return players.filter(_guard(empty_nationality(), NATIONALITY_MESSAGE))
+    return players.filter(guard(empty_nationality(), NATIONALITY_MESSAGE))
 
 
 def has_kit_sponsor() -> Column:
@@ -49,4 +49,4 @@ def eligible_players(players: DataFrame) -> DataFrame:
     """The batch job's row checks in order: the nationality guard on every row,
     then the sponsor and position filters."""
     keep = has_kit_sponsor() & has_position()
-    return players.filter(_guard(empty_nationality(), NATIONALITY_MESSAGE, keep))
+    return players.filter(guard(empty_nationality(), NATIONALITY_MESSAGE, keep))

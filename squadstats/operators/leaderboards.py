@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadstats.functions.numbers import best_first_key, float_core, int_value, parsed_value
+from squadstats.operators.checks import guard
 from squadstats.operators.small_tables import checked_broadcast
 from squadstats.operators.typed import player_summary_col
 from squadstats.schemas import KEEPER_FIELDS, MISSING_MARKER, Metric
@@ -140,41 +141,46 @@ def players_of(metric: Metric) -> Column:
     return F.transform(F.col(list_col(metric)), lambda x: x["p"])
 
 
-def required(value: Column, message: Column) -> Column:
-    """``value``, or a raised error where it is null."""
-    return F.coalesce(value, F.raise_error(message))
-
-
 def no_value_message(metric: Metric, team: Column) -> Column:
     return F.concat(
         F.lit(f"No parseable {metric.source} value for team "), team
     )
 
 
-def leaderboard_struct(metric: Metric, team: Column, strict: bool = True) -> Column:
+def leaderboard_struct(metric: Metric) -> Column:
     """The team record's leaderboard: ``struct<players, VALUE>``."""
-    value = F.col(lead_col(metric))
-    if strict:
-        value = required(value, no_value_message(metric, team))
-    return F.struct(players_of(metric).alias("players"), value.alias(metric.value))
+    return F.struct(players_of(metric).alias("players"), F.col(lead_col(metric)).alias(metric.value))
+
 
+INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
-def keeper_value(team: Column, strict: bool = True) -> Column:
-    keeper = F.col("_keeper")
-    if strict:
-        keeper = required(keeper, F.concat(F.lit("No goalkeeper with a save percentage for team "), team))
-    return keeper
 
+def missing_parts(
+    team: Column, metrics: Sequence[Metric] = (), keeper: bool = False, total: bool = False
+) -> list[tuple[Column, Column]]:
+    """What makes a team's record impossible: ``(condition, message)`` for each part asked for."""
+    found = [(F.col(lead_col(m)).isNull(), no_value_message(m, team)) for m in metrics]
+    if keeper:
+        found.append((F.col("_keeper").isNull(), F.concat(F.lit("No goalkeeper with a save percentage for team "), team)))
+    if total:
+        out_of_range = ~F.col("_total_goals").between(INT32_MIN, INT32_MAX)
+        found.append((out_of_range, F.concat(F.lit("Total goals out of 32-bit range for team "), team)))
+    return found
 
-INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
+def complete(groups: DataFrame, parts: list[tuple[Column, Column]]) -> DataFrame:
+    """``groups`` unchanged; fails where a part is missing.
 
-def total_goals_value(team: Column) -> Column:
-    """The 64-bit goal sum as a 32-bit integer; a sum outside that range fails."""
-    total = F.col("_total_goals")
-    return F.when(total.between(INT32_MIN, INT32_MAX), total.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit("Total goals out of 32-bit range for team "), team))
-    )
+    The checks are a filter, so they hold whichever columns are read later.
+    """
+    for missing, message in parts:
+        groups = groups.filter(guard(missing, message))
+    return groups
+
+
+def total_goals_value() -> Column:
+    """The 64-bit goal sum as a 32-bit integer, null outside that range."""
+    return F.col("_total_goals").try_cast("int")
 
 
 def _negative_zero(metric: Metric) -> Column:
@@ -186,6 +192,10 @@ def best_col(metric: Metric) -> str:
     return f"_best_{metric.record}"
 
 
+def _first_zero_col(metric: Metric) -> str:
+    return f"_zero_ord_{metric.record}"
+
+
 def _positive_zero_col(metric: Metric) -> str:
     return f"_pos0_{metric.record}"
 
@@ -205,6 +215,8 @@ def best_values(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric])
         if m.kind == "float":
             # 0.0 ranks above -0.0: note whether any zero is positive.
             aggs.append(F.max(F.when(v == F.lit(0.0), ~_negative_zero(m))).alias(_positive_zero_col(m)))
+        if m.zero_lists_nobody:
+            aggs.append(F.min(F.when(F.col(m.source) == "0", F.col(ORDER))).alias(_first_zero_col(m)))
     aggs.append(total_goals_agg())
     aggs.append(F.min(ORDER).alias("_first_ord"))
     aggs.append(F.min(F.when(F.col("savePercentage") != MISSING_MARKER, F.col(ORDER))).alias("_keeper_ord"))
@@ -218,6 +230,9 @@ def _holds_best(metric: Metric) -> Column:
     if metric.kind == "float":
         positive_zero = F.coalesce(F.col(_positive_zero_col(metric)), F.lit(False))
         same = same & ((best != F.lit(0.0)) | (_negative_zero(metric) != positive_zero))
+    if metric.zero_lists_nobody:
+        # "0" is never listed; its first row alone can give the leader text.
+        same = same & ((F.col(metric.source) != "0") | (F.col(ORDER) == F.col(_first_zero_col(metric))))
     return same
 
 

@@ -3,9 +3,10 @@ rankings from player records."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadstats.operators.checks import guard
 from squadstats.operators.small_tables import checked_broadcast
 
 UNKNOWN_TEAM_MESSAGE = "Team ranking unknown for team "
@@ -38,12 +39,10 @@ def attach_ranking(
         )
     )
     joined = teams.join(lookup, F.col(team_col) == F.col("_rank_team"), "left")
-    rank: Column = F.col("_rank")
     if strict:
-        rank = F.coalesce(
-            rank, F.raise_error(F.concat(F.lit(UNKNOWN_TEAM_MESSAGE), F.col(team_col)))
-        )
-    return joined.withColumn(out_col, rank).drop("_rank_team", "_rank")
+        unknown = F.concat(F.lit(UNKNOWN_TEAM_MESSAGE), F.coalesce(F.col(team_col), F.lit("null")))
+        joined = joined.filter(guard(F.col("_rank").isNull(), unknown))
+    return joined.withColumn(out_col, F.col("_rank")).drop("_rank_team", "_rank")
 
 
 def team_rankings(players: DataFrame, rankings: DataFrame, order: str = "rank_line") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Per-team tables (one row per national team, or per team and day) are tiny
 next to the player rows, but their size is a property of the data, not a
-promise. ``checked_broadcast`` materialises such a table once, counts it and
-marks it for broadcast only under a row limit; above the limit the caller's
+promise. ``checked_broadcast`` materialises such a table once, measures it and
+marks it for broadcast only under a size limit; above the limit the caller's
 join stays a shuffle join, where adaptive execution splits skewed keys.
 """
 
@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a per-key table that may be sent to every task. Team tables hold a
-# few hundred bytes per row, so this stays far below executor memory.
-DEFAULT_BROADCAST_ROWS = 200_000
+from squadstats.scratch import ensure_checkpoint_dir
 
+# Size, as JSON text, of a per-key table that may be sent to every task.
+DEFAULT_BROADCAST_BYTES = 64_000_000
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` cached, hinted for broadcast when it has at most ``max_rows`` rows.
 
-    The cache keeps the count and the later join from computing the table
-    twice; lost cached blocks are recomputed from the plan.
+def checked_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` computed once, hinted for broadcast when it has at most ``max_bytes``.
+
+    The checkpoint belongs to this call alone: a later call over the same
+    files computes anew and sees files that have arrived since.
     """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
+    ensure_checkpoint_dir(df.sparkSession)
+    computed = df.checkpoint()
+    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(computed) if size <= max_bytes else computed

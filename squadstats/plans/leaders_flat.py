@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from squadstats.operators.leaderboards import (
     ORDER,
+    complete,
     lead_col,
-    no_value_message,
-    required,
+    missing_parts,
     team_leaders,
     with_order,
 )
@@ -27,12 +27,7 @@ def team_leaders_flat(players: DataFrame, order: str = "row_ord") -> DataFrame:
     """
     rows = with_order(players, order)
     leaders = team_leaders(rows, ["nationality"], METRICS)
-    team = F.col("nationality")
-    checked = leaders.select(
-        "nationality",
-        *[required(F.col(lead_col(m)), no_value_message(m, team)).alias(lead_col(m)) for m in METRICS],
-    )
-    small = checked_broadcast(checked)
+    small = checked_broadcast(complete(leaders, missing_parts(F.col("nationality"), METRICS)))
 
     def hit(m):
         same = F.col(m.source) == F.col(lead_col(m))

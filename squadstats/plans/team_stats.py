@@ -24,10 +24,10 @@ from squadstats.functions.numbers import table_number
 from squadstats.operators.checks import eligible_players, validate_players
 from squadstats.operators.leaderboards import (
     ORDER,
+    complete,
     first_keeper_agg,
-    first_sponsor_agg,
-    keeper_value,
     leaderboard_struct,
+    missing_parts,
     team_leaders,
     total_goals_agg,
     total_goals_value,
@@ -61,18 +61,20 @@ def assemble_team_record(
     ``fifaRanking``. With ``strict`` a missing metric value, keeper or an
     out-of-range goal total fails the query."""
     team = F.col(TEAM_KEY)
+    if strict:
+        groups = complete(groups, missing_parts(team, METRICS, keeper=True, total=True))
     columns: list[Column] = [F.col(k) for k in keys_before]
     columns += [
         team.alias("teamName"),
-        (total_goals_value(team) if strict else F.col("_total_goals").try_cast("int")).alias("teamTotalGoals"),
+        total_goals_value().alias("teamTotalGoals"),
         ranking.alias("fifaRanking"),
         F.col("_sponsor").alias("nationalTeamKitSponsor"),
     ]
     for name in TEAM_COLUMNS[4:]:
         if name == "goalKeeper":
-            columns.append(keeper_value(team, strict).alias("goalKeeper"))
+            columns.append(F.col("_keeper").alias("goalKeeper"))
         else:
-            columns.append(leaderboard_struct(METRIC_BY_RECORD[name], team, strict).alias(name))
+            columns.append(leaderboard_struct(METRIC_BY_RECORD[name]).alias(name))
     return groups.select(*columns)
 
 
@@ -99,9 +101,14 @@ def team_stats_unranked(players: DataFrame, order: str | Sequence[str] = "row_or
 
 
 def _timestamp(value: dt.datetime | str | None) -> Column:
-    """One instant for a whole run; by default the moment this is called."""
+    """One instant for a whole run; by default the moment this is called.
+    A time without a zone is UTC, whatever the session's time zone."""
     if value is None:
         value = dt.datetime.now(dt.timezone.utc)
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
     return F.lit(value).cast("timestamp")
 
 
@@ -175,10 +182,11 @@ def team_scoring_summary(
     groups = with_leader_lists(rows, leaders, [TEAM_KEY], [scorers])
     ranked = attach_ranking(groups, rankings, team_col=TEAM_KEY, order=rank_order, out_col="_ranking")
     team = F.col(TEAM_KEY)
-    board = leaderboard_struct(scorers, team)
+    board = leaderboard_struct(scorers)
+    ranked = complete(ranked, missing_parts(team, [scorers], total=True))
     return ranked.select(
         team.alias("teamName"),
-        total_goals_value(team).alias("teamTotalGoals"),
+        total_goals_value().alias("teamTotalGoals"),
         F.col("_ranking").alias("fifaRanking"),
         board["goals"].alias("goals"),
         board["players"].alias("players"),
@@ -232,8 +240,8 @@ def single_leaderboard(
     leaders = team_leaders(rows, [TEAM_KEY], [metric])
     groups = with_leader_lists(rows, leaders, [TEAM_KEY], [metric])
     team = F.col(TEAM_KEY)
-    board = leaderboard_struct(metric, team)
-    return groups.select(
+    board = leaderboard_struct(metric)
+    return complete(groups, missing_parts(team, [metric])).select(
         team.alias("teamName"),
         board[metric.value].alias(metric.value),
         board["players"].alias("players"),
@@ -245,8 +253,8 @@ def team_goalkeeper(players: DataFrame, order: str | Sequence[str] = "row_ord")
     rows = with_order(players, order)
     team = F.col(TEAM_KEY)
     keeper = rows.groupBy(TEAM_KEY).agg(first_keeper_agg())
-    k = keeper_value(team)
-    return keeper.select(
+    k = F.col("_keeper")
+    return complete(keeper, missing_parts(team, keeper=True)).select(
         team.alias("teamName"),
         *[k[f].alias(f) for f in ("playerName", "appearances", "savePercentage", "cleanSheets", "club")],
     )
@@ -264,7 +272,8 @@ def team_total_goals(players: DataFrame) -> DataFrame:
     """Per team, the sum of whole-number goal counts; beyond 32 bits fails."""
     totals = players.groupBy(TEAM_KEY).agg(total_goals_agg())
     team = F.col(TEAM_KEY)
-    return totals.select(team.alias("teamName"), total_goals_value(team).alias("teamTotalGoals"))
+    totals = complete(totals, missing_parts(team, total=True))
+    return totals.select(team.alias("teamName"), total_goals_value().alias("teamTotalGoals"))
 
 
 def team_player_counts(players: DataFrame) -> DataFrame:

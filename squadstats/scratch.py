@@ -12,6 +12,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Sets the session's checkpoint folder where nothing has: below its warehouse."""
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+
+
 def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:

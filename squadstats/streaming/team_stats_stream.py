@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from squadstats.operators.leaderboards import lead_col
+from squadstats.operators.leaderboards import missing_parts
 from squadstats.operators.rankings import attach_ranking
 from squadstats.plans.team_stats import assemble_team_record, team_groups, to_table_rows
 from squadstats.schemas import METRICS, PLAYER_FIELDS
@@ -73,9 +73,9 @@ def _process_batch(spark: SparkSession, rankings: DataFrame, paths: dict[str, st
         ranked = attach_ranking(
             groups, rankings, team_col="nationality", order="line_no", out_col="_ranking", strict=False
         )
-        problem = F.col("_ranking").isNull() | F.col("_keeper").isNull()
-        for m in METRICS:
-            problem = problem | F.col(lead_col(m)).isNull()
+        problem = F.col("_ranking").isNull()
+        for missing, _ in missing_parts(F.col("nationality"), METRICS, keeper=True, total=True):
+            problem = problem | missing
         records = assemble_team_record(
             ranked.withColumn("_problem", problem), F.col("_ranking"), keys_before=["_problem"], strict=False
         )
