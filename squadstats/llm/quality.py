@@ -80,10 +80,19 @@ class RuleEnsemble:
     weights: dict[Rule, float]
 
     def score(self, statistics: Column) -> Column:
-        total = F.lit(self.intercept)
-        for rule, weight in self.weights.items():
-            total += holds(rule, statistics) * weight
-        return 1.0 / (1.0 + F.exp(-total))
+        """The score (0 to 1) of a struct of statistics.
+
+        The struct goes through a one-element array, so that it is computed
+        once and not again for every comparison.
+        """
+
+        def weigh(values: Column) -> Column:
+            total = F.lit(self.intercept)
+            for rule, weight in self.weights.items():
+                total += holds(rule, values) * weight
+            return 1.0 / (1.0 + F.exp(-total))
+
+        return F.transform(F.array(statistics), weigh)[0]
 
 
 def fit_quality_rules(
