@@ -68,7 +68,8 @@ def fit_toxicity(
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     counted = known.where(part != 0).groupBy("doc_id").agg(F.min(label).cast("int").cast("string").alias("kind"))
-    ngrams = count_ngrams(docs.select("doc_id", "text").join(counted, "doc_id"), order)
+    # The labels grow with the corpus, so they are never broadcast.
+    ngrams = count_ngrams(docs.select("doc_id", "text").join(counted.hint("merge"), "doc_id"), order)
     sample = labelled_sample(docs.select("doc_id", "text"), known.where(part == 0), label, calibration_rows)
     models = fit_models(ngrams, order, shared_backoff=True)
     kinds = {float(kind) for kind in models.levels}
