@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadstats.llm import decontaminate, language, mixing, quality, sharding, simhash, substrings, toxicity, vectors
+from squadstats.llm import (
+    decontaminate,
+    language,
+    licenses,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+    vectors,
+)
 from squadstats.llm.labels import fold
 from squadstats.llm.staging import stage
 from squadstats.sources.tables import read_table
@@ -52,6 +63,11 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence that a document is or names in a line of its own."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mixture of the sources with weights 1, 2, 3 takes from every document."""
     documents = read_table(spark, tables_dir, "documents")
