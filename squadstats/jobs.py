@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadstats.operators import checks, quality, rankings, typed
-from squadstats.plans import batch_job, leaders_flat, team_stats as ts
+from squadstats.operators import checks, competition, quality, rankings, typed
+from squadstats.plans import batch_job, leaders_flat, squad_exports, team_stats as ts
+from squadstats.plans.leaderboard_changes import leaderboard_changes as changes_between_loads
 from squadstats.scratch import new_folder
 from squadstats.sinks import json_export, stats_table
 from squadstats.sources import json_arrays, json_lines
@@ -79,6 +80,21 @@ def daily_team_stats_loads(spark: SparkSession, d: str) -> DataFrame:
     return rows
 
 
+def leaderboard_changes(spark: SparkSession, d: str) -> DataFrame:
+    return changes_between_loads(daily_team_stats_loads(spark, d))
+
+
+def latest_squads_load(spark: SparkSession, d: str) -> DataFrame:
+    return squad_exports.latest_squads_load(
+        spark,
+        read_table(spark, d, "team_files", spread=True),
+        _rankings(spark, d),
+        new_stats_table(spark),
+        new_folder(spark, "broken-exports"),
+        LOAD_TIME,
+    )
+
+
 def load_day_problems(spark: SparkSession, d: str) -> DataFrame:
     return batch_job.load_day_problems(
         spark, read_table(spark, d, "player_lines", spread=True), read_table(spark, d, "ranking_lines")
@@ -211,6 +227,10 @@ def team_leaders_flat(spark: SparkSession, d: str) -> DataFrame:
     return leaders_flat.team_leaders_flat(_players(spark, d))
 
 
+def competition_leaders(spark: SparkSession, d: str) -> DataFrame:
+    return competition.competition_leaders(_players(spark, d))
+
+
 # Rankings
 
 
@@ -297,6 +317,10 @@ def metric_parse_failures(spark: SparkSession, d: str) -> DataFrame:
     return quality.metric_parse_failures(_players(spark, d))
 
 
+def team_stats_dq_summary(spark: SparkSession, d: str) -> DataFrame:
+    return quality.team_stats_dq_summary(read_table(spark, d, "player_lines", spread=True), _players(spark, d))
+
+
 # The stats table
 
 

@@ -12,6 +12,7 @@ from squadstats.operators.checks import has_kit_sponsor, has_position
 from squadstats.operators.leaderboards import ORDER, with_order
 from squadstats.operators.small_tables import checked_broadcast
 from squadstats.schemas import METRIC_BY_SOURCE, MISSING_MARKER
+from squadstats.sources.json_lines import player_line_checks, with_nationality_check
 
 # Metric fields in report order: the three counts, then the four rates.
 REPORT_METRICS = [
@@ -54,6 +55,34 @@ def metric_parse_failures(players: DataFrame) -> DataFrame:
     return _unpivot(totals, ["teamName"], per_metric, ["row_count", "unparsed", "dash"])
 
 
+def team_stats_dq_summary(player_lines: DataFrame, players: DataFrame) -> DataFrame:
+    """Per team: its bad player lines and the share of its statistic texts that do not parse.
+
+    A bad line belongs to the team it names, if it can be read that far; the
+    others count under a null team. The share is null for teams without players.
+    """
+    bad = with_nationality_check(player_line_checks(player_lines)).filter(F.col("_reason").isNotNull())
+    team = F.try_variant_get(F.try_parse_json("line"), "$.nationality", "variant")
+    named = (F.col("_reason") != "malformed") & (F.schema_of_variant(team) == "STRING")
+    lines = bad.select(
+        F.when(named, F.try_variant_get(team, "$", "string")).alias("teamName"),
+        F.lit(1).cast("long").alias("bad_lines"),
+        F.lit(None).cast("long").alias("unparsed"),
+        F.lit(None).cast("long").alias("row_count"),
+    )
+    texts = metric_parse_failures(players).select(
+        "teamName", F.lit(0).cast("long").alias("bad_lines"), "unparsed", "row_count"
+    )
+    return (
+        lines.unionByName(texts)
+        .groupBy("teamName")
+        .agg(
+            F.sum("bad_lines").alias("quarantined_lines"),
+            (F.sum("unparsed") / F.sum("row_count")).alias("parse_failure_rate"),
+        )
+    )
+
+
 def leader_spelling_splits(players: DataFrame, order: str = "row_ord") -> DataFrame:
     """Per team and metric where the greatest value is written in two or more
     ways: the leader text, the number of spellings and the rows left out."""
