@@ -196,9 +196,10 @@ def fit_models(longest: DataFrame, order: int, shared_backoff: bool = False) ->
     lower: dict[str, list[Level]] = {}
     for length in range(1, order + 1):
         table = tables[length].toArrow().to_pandas()
+        shared = lower.get("", []) if shared_backoff else []
         for kind, rows in sorted(table.groupby("kind")):
             grams = rows["gram"].to_numpy(f"<U{length}").view(np.uint32).reshape(-1, length)
-            levels = lower.get(kind) or lower.get("") or []
+            levels = shared if shared_backoff else lower.get(kind, [])
             padded = np.concatenate([np.zeros((len(grams), order - length), np.uint32), grams], axis=1)
             lower[kind] = [*levels, _level(grams, rows["n"].to_numpy(), models.score(padded, levels))]
     models.levels.update((kind, lower[kind]) for kind in sorted(lower) if len(lower[kind]) == order)

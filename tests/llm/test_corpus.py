@@ -163,3 +163,11 @@ def test_language_and_texts_without_letters(spark):
     fitted = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     found = language.identify_language(documents(spark, ["then the", "und der", None, "12 !?", "—"]), fitted).collect()
     assert [r.language.language for r in sorted(found, key=lambda r: r.doc_id)] == ["en", "de", "und", "und", "und"]
+
+
+def test_an_empty_language_name_is_one_language_of_many(spark):
+    rows = [(i, *(("the weather then", "en") if i % 2 else ("der wagen und", "de"))) for i in range(40)]
+    rows.append((40, "quixa zolpi", ""))
+    fitted = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    found = language.identify_language(documents(spark, ["then the", "und der", "zolpi"]), fitted).collect()
+    assert [r.language.language for r in sorted(found, key=lambda r: r.doc_id)] == ["en", "de", ""]
