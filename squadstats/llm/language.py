@@ -53,20 +53,20 @@ def _guess(text: Column, models: CharacterModels, spark) -> Column:
     return guess(text)
 
 
-def fit_languages(
-    docs: DataFrame, order: int = 5, calibration_rows: int = 5_000, accepted: float = 0.999
-) -> LanguageModels:
+def fit_languages(docs: DataFrame, order: int = 5, accepted: float = 0.999) -> LanguageModels:
     """Models from all texts of ``docs`` (``lang``, ``text``) whose language is not null.
 
-    The bound of rejection is a quantile (``accepted``) of the cross-entropies
-    of at most ``calibration_rows`` of these texts.
+    A language's bound of rejection is a quantile (``accepted``) of the
+    cross-entropies of all its texts that are recognised. They are rounded up
+    to four decimals, so that few different values have to be kept.
     """
     known = docs.where("lang is not null and text is not null").select(F.col("lang").alias("kind"), "text")
     models = fit_models(count_ngrams(known, order), order)
-    sample = known.orderBy(F.xxhash64("text")).limit(calibration_rows)
-    scored = sample.select("kind", _guess(F.col("text"), models, docs.sparkSession).alias("guess"))
-    right = scored.where(F.col("kind") == F.col("guess.language"))
-    bounds = right.groupBy("kind").agg(F.percentile("guess.cross_entropy", F.lit(accepted)).alias("highest")).collect()
+    scored = known.select("kind", _guess(F.col("text"), models, docs.sparkSession).alias("guess"))
+    right = F.when(F.col("kind") == F.col("guess.language"), F.col("guess.cross_entropy"))
+    quantile = F.expr(f"percentile_disc({accepted}) WITHIN GROUP (ORDER BY rounded)") / 10_000
+    rounded = scored.select("kind", F.ceil(right * 10_000).alias("rounded"))
+    bounds = rounded.groupBy("kind").agg(quantile.alias("highest")).where("highest is not null").collect()
     return LanguageModels(models, {r["kind"]: r["highest"] for r in bounds})
 
 

@@ -171,3 +171,11 @@ def test_an_empty_language_name_is_one_language_of_many(spark):
     fitted = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     found = language.identify_language(documents(spark, ["then the", "und der", "zolpi"]), fitted).collect()
     assert [r.language.language for r in sorted(found, key=lambda r: r.doc_id)] == ["en", "de", ""]
+
+
+def test_a_rare_language_has_its_own_bound_of_rejection(spark):
+    copies = spark.range(12_000).select("id", F.lit("the weather then").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(i, f"der wagen {'und ' * i}", "de") for i in range(10)], copies.schema)
+    fitted = language.fit_languages(copies.union(rare))
+    found = language.identify_language(rare.select("text"), fitted).collect()
+    assert [(r.language.language, r.language.accepted) for r in found] == [("de", True)] * 10
