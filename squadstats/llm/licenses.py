@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import product
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,11 @@ LICENSE_TEXTS = {
         DAMAGE.""",
 }
 
+# Full texts of longer licences, in files named by SPDX identifier. Many copies
+# leave out the advice on how to apply the licence, which follows this line.
+TEXTS_FOLDER = Path(__file__).with_name("license_texts")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # How the licences are named in notices of one line, by SPDX identifier.
 LICENSE_NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -69,6 +75,8 @@ LICENSE_NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
+# GNU licences are also identified by whether later versions may be chosen.
+GNU_SUFFIXES = ["", "-only", "-or-later"]
 NOTICE_SUBJECTS = ["", "This work is ", "This file is ", "This software is ", "This project is "]
 NOTICE_VERBS = ["licensed under ", "released under ", "distributed under "]
 NOTICE_ARTICLES = ["", "the ", "the terms of the "]
@@ -80,9 +88,15 @@ COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[\s:]*(?:\(c\)|©|[<\[{]|
 def known_licenses() -> dict[str, list[str]]:
     """Full texts and one-line notices by licence."""
     known = {license_id: [text] for license_id, text in LICENSE_TEXTS.items()}
+    for file in TEXTS_FOLDER.glob("*.txt"):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        known[file.stem] = [text, terms + end]
     for license_id, names in LICENSE_NAMES.items():
         notices = map("".join, product(NOTICE_SUBJECTS, NOTICE_VERBS, NOTICE_ARTICLES, names))
-        known.setdefault(license_id, []).extend([*notices, f"SPDX-License-Identifier: {license_id}"])
+        suffixes = GNU_SUFFIXES if "GPL" in license_id else [""]
+        identifiers = [f"SPDX-License-Identifier: {license_id}{suffix}" for suffix in suffixes]
+        known.setdefault(license_id, []).extend([*notices, *identifiers])
     return known
 
 
