@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadstats.llm import (
+    alignment,
     decontaminate,
     language,
     licenses,
     mixing,
+    pieces,
     quality,
     sharding,
     simhash,
     substrings,
     toxicity,
     vectors,
+    whitening,
 )
 from squadstats.llm.labels import fold
 from squadstats.llm.staging import stage
 from squadstats.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
@@ -144,3 +156,64 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         found["component_id"].alias("component_id"),
         (F.col("vec_id") == found["component_id"]).alias("kept"),
     )
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
+    documents, model = read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
+    ids = F.col("pieces")
+    return pieces.decode_pieces(pieces.encode_texts(documents, model), model).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how widely its links are shared."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(
+        documents, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    )
+
+    @F.pandas_udf("string")
+    def digest(found: pd.DataFrame) -> pd.Series:
+        texts = (alignment.write_groups(*row) for row in found.itertuples(index=False))
+        return pd.Series([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts], dtype=object)
+
+    found = F.col("alignment")
+    described = aligned.select(
+        "doc_id",
+        *(F.size(found[part]).cast("bigint").alias(name) for name, part in (("n_a", "a"), ("n_b", "b"), ("n_groups", "a_ends"))),
+        digest(found).alias("groups_sha256"),
+        "alignment",
+    )
+    return alignment.count_links(described).select("doc_id", "n_a", "n_b", "n_groups", "links.*", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the four leading components, on a grid of 256 steps to the unit."""
+    usable = whitening.usable_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    steps = usable.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("steps"))
+    fitted = whitening.fit_whitening(steps.select("steps").distinct(), components=4)
+
+    def off_centre(step: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.lit(fitted.count).cast("bigint"), step), total)
+
+    differences = F.zip_with("steps", F.lit(fitted.sums), off_centre)
+    # Null where the sum needs more than 64 bits.
+    deviation = F.aggregate(differences, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    places = whitening.whiten(steps, fitted, "steps").select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    shares = F.lit(fitted.variances / fitted.total_variance if fitted.total_variance else fitted.variances)
+    return places.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
