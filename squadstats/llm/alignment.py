@@ -24,13 +24,13 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from squadstats.llm.arrays import list_array, list_rows, slices
 from squadstats.llm.pieces import MARKER, PieceTable, load_pieces, read_model
 from squadstats.llm.rows import unpack
 from squadstats.llm.staging import stage
@@ -44,7 +44,8 @@ LONG_SPACE = re.compile(f"({SPACE}{{1000,}})(?!{SPACE.replace('[', '[^')})")
 # Room for the ids of any vocabulary.
 ID_BITS = 17
 
-ALIGNMENT = "a array<int>, b array<int>, a_ends array<int>, b_ends array<int>"
+PARTS = ["a", "b", "a_ends", "b_ends"]
+ALIGNMENT = ", ".join(f"{part} array<int>" for part in PARTS)
 CODED = "block string, codes array<int>, times array<bigint>, pairs array<bigint>, holders array<bigint>"
 
 
@@ -127,8 +128,8 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text_column:
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((Path(ranks_file).read_bytes(), read_model(model_file)))
 
-    @F.pandas_udf(ALIGNMENT)
-    def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(ALIGNMENT)
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks, model = shared.value
         encoder, table, a_bytes, b_bytes = RankEncoder(ranks), PieceTable(model), rank_bytes(ranks), piece_bytes(model)
         a_sizes, b_sizes = (np.array([len(token) for token in tokens]) for tokens in (a_bytes, b_bytes))
@@ -140,9 +141,9 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text_column:
                 return none
             return a, b, *slice_groups(a_sizes[a], b_sizes[b])
 
-        for texts in batches:
+        for texts in map(pa.Array.to_pylist, batches):
             found = [one(" " + text, b) if text else none for text, b in zip(texts, table.encode(texts))]
-            yield pd.DataFrame(found, columns=["a", "b", "a_ends", "b_ends"], dtype=object)
+            yield pa.StructArray.from_arrays([list_array(part, pa.int32()) for part in zip(*found)], PARTS)
 
     return docs.withColumn("alignment", align(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
 
@@ -176,42 +177,43 @@ def different(ids: list[np.ndarray], ends: list[np.ndarray]) -> tuple[np.ndarray
     return keys >> ID_BITS, keys & ((1 << ID_BITS) - 1), times
 
 
-def code_block(rows: pd.DataFrame) -> pd.DataFrame:
+def code_block(
+    a: list[np.ndarray], b: list[np.ndarray], a_ends: list[np.ndarray], b_ends: list[np.ndarray]
+) -> pa.StructArray:
     """Links of some documents: ``pairs`` of ids and their numbers of ``holders`` in the first
     row, and for each document the ``codes`` of its pairs and how many ``times`` it links them."""
-    groups = rows["a_ends"].map(len).to_numpy()
-    a_group, a, a_times = different(list(rows["a"]), list(rows["a_ends"]))
-    b_group, b, b_times = different(list(rows["b"]), list(rows["b_ends"]))
+    groups = np.array(list(map(len, a_ends)))
+    a_group, a, a_times = different(a, a_ends)
+    b_group, b, b_times = different(b, b_ends)
     # Each of a group's ids of one side meets each of the other side.
     partners = np.bincount(b_group, minlength=groups.sum())
     first = partners.cumsum() - partners
     meets = partners[a_group]
     left = np.repeat(np.arange(len(a)), meets)
     right = np.arange(len(left)) + np.repeat(first[a_group] - (meets.cumsum() - meets), meets)
-    document = np.repeat(np.arange(len(rows)), groups)[a_group][left]
+    document = np.repeat(np.arange(len(groups)), groups)[a_group][left]
     keys = document << 2 * ID_BITS | a[left] << ID_BITS | b[right]
     order = np.argsort(keys, kind="stable")
     keys, times = keys[order], (a_times[left] * b_times[right])[order]
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
     keys, times = keys[starts], np.add.reduceat(times, starts) if len(starts) else times
     pairs, codes, holders = np.unique(keys & ((1 << 2 * ID_BITS) - 1), return_inverse=True, return_counts=True)
-    cuts = np.searchsorted(keys >> 2 * ID_BITS, np.arange(1, len(rows)))
-    later = [None] * (len(rows) - 1)
-    return pd.DataFrame(
-        {
-            "block": uuid.uuid4().hex,
-            "codes": pd.Series(np.split(codes.astype(np.int32), cuts), dtype=object),
-            "times": pd.Series(np.split(times, cuts), dtype=object),
-            "pairs": pd.Series([pairs, *later], dtype=object),
-            "holders": pd.Series([holders, *later], dtype=object),
-        }
-    )
+    cuts = np.searchsorted(keys >> 2 * ID_BITS, np.arange(1, len(groups)))
+    later = [[]] * (len(groups) - 1)
+    columns = {
+        "block": pa.array([uuid.uuid4().hex] * len(groups)),
+        "codes": list_array(np.split(codes, cuts), pa.int32()),
+        "times": list_array(np.split(times, cuts), pa.int64()),
+        "pairs": list_array([pairs, *later], pa.int64()),
+        "holders": list_array([holders, *later], pa.int64()),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def code_links(rows: pd.DataFrame) -> pd.DataFrame:
-    tokens = rows["a"].map(len) + rows["b"].map(len)
-    blocks = tokens.cumsum() // 4_000_000
-    return pd.concat([code_block(block) for _, block in rows.groupby(blocks.to_numpy())], ignore_index=True)
+def code_links(aligned: pa.Array) -> pa.Array:
+    a, b, a_ends, b_ends = (list_rows(aligned.field(part)) for part in PARTS)
+    blocks = slices([len(x) + len(y) for x, y in zip(a, b)], 1_000_000)
+    return pa.concat_arrays([code_block(a[part], b[part], a_ends[part], b_ends[part]) for part in blocks])
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -224,8 +226,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     all three; an empty table stays empty.
     """
     rows = aligned.select(F.struct(*(F.col(f"`{c}`") for c in aligned.columns if c != "alignment")).alias("row"), "alignment")
-    coded = stage(rows.select("row", F.pandas_udf(code_links, CODED)("alignment").alias("coded")), "links").select("row", "coded.*")
-    listed = coded.where(F.col("pairs").isNotNull()).select(
+    coded = stage(rows.select("row", F.arrow_udf(code_links, CODED)("alignment").alias("coded")), "links").select("row", "coded.*")
+    listed = coded.select(
         "block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("code", "found")
     )
     same_pair = Window.partitionBy("found.pairs")

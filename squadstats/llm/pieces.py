@@ -17,11 +17,13 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from squadstats.llm.arrays import list_array, list_rows, slices
+
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
 
@@ -65,10 +67,10 @@ class PieceTable:
         self.ids.update(zip(words, (array("i", ids or self.marker_alone).tobytes() for ids in found)))
         self.letters += sum(map(len, words))
 
-    def encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
-        """Each text's ids; texts are taken in slices of a few million characters."""
-        for _, part in texts.groupby((texts.str.len().cumsum() // 2_000_000).to_numpy()):
-            words = [marked_words(text) for text in part]
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Each text's ids; the words of a few million characters are segmented together."""
+        for part in slices(list(map(len, texts)), 2_000_000):
+            words = [marked_words(text) for text in texts[part]]
             if self.letters > self.most_letters:
                 self.ids.clear()
                 self.letters = 0
@@ -85,11 +87,11 @@ def encode_texts(docs: DataFrame, model_file: str, text_column: str = "text") ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = PieceTable(shared.value)
         for texts in batches:
-            yield pd.Series(list(table.encode(texts)), dtype=object)
+            yield list_array(list(table.encode(texts.to_pylist())), pa.int32())
 
     return docs.withColumn("pieces", encode(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
 
@@ -102,10 +104,10 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces_column: str = "pie
     """
     shared = encoded.sparkSession.sparkContext.broadcast(read_model(model_file))
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(shared.value)
         for rows in batches:
-            yield pd.Series([pieces.decode(ids.tolist()) if len(ids) else "" for ids in rows], dtype=object)
+            yield pa.array([pieces.decode(ids.tolist()) if len(ids) else "" for ids in list_rows(rows)], pa.string())
 
     return encoded.withColumn("decoded", decode(F.coalesce(F.col(f"`{pieces_column}`"), F.array().cast("array<int>"))))

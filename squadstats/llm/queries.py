@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from squadstats.llm import (
     vectors,
     whitening,
 )
+from squadstats.llm.arrays import list_rows
 from squadstats.llm.labels import fold
 from squadstats.llm.staging import stage
 from squadstats.sources.tables import read_table
@@ -177,16 +178,15 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         documents, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
     )
 
-    @F.pandas_udf("string")
-    def digest(found: pd.DataFrame) -> pd.Series:
-        texts = (alignment.write_groups(*row) for row in found.itertuples(index=False))
-        return pd.Series([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts], dtype=object)
+    def digest(found: pa.Array) -> pa.Array:
+        texts = map(alignment.write_groups, *(list_rows(found.field(part)) for part in alignment.PARTS))
+        return pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts], pa.string())
 
     found = F.col("alignment")
     described = aligned.select(
         "doc_id",
         *(F.size(found[part]).cast("bigint").alias(name) for name, part in (("n_a", "a"), ("n_b", "b"), ("n_groups", "a_ends"))),
-        digest(found).alias("groups_sha256"),
+        F.arrow_udf(digest, "string")(found).alias("groups_sha256"),
         "alignment",
     )
     return alignment.count_links(described).select("doc_id", "n_a", "n_b", "n_groups", "links.*", "groups_sha256")

@@ -55,13 +55,11 @@ def test_pieces_are_those_of_the_library(docs, files):
 
 
 def test_a_full_piece_table_starts_anew(files):
-    import pandas as pd
-
     model = pieces.read_model(files["piece_bpe_32k.model"])
-    texts = pd.Series(["one two three", "three two one " * 3, "four"])
+    texts = ["one two three", "three two one " * 3, "four"]
     small = pieces.PieceTable(model, most_letters=0)
     for _ in range(2):
-        assert [ids.tolist() for ids in small.encode(texts)] == pieces.load_pieces(model).encode(texts.to_list())
+        assert [ids.tolist() for ids in small.encode(texts)] == pieces.load_pieces(model).encode(texts)
 
 
 @settings(max_examples=200, deadline=None)
