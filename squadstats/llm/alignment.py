@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squadstats.llm.arrays import list_array, list_rows, slices
+from squadstats.llm.arrays import list_array, list_rows, slices, text_slices
 from squadstats.llm.pieces import MARKER, PieceTable, load_pieces, read_model
 from squadstats.llm.rows import unpack
 from squadstats.llm.staging import stage
@@ -44,7 +44,7 @@ LONG_SPACE = re.compile(f"({SPACE}{{1000,}})(?!{SPACE.replace('[', '[^')})")
 # Room for the ids of any vocabulary.
 ID_BITS = 17
 
-PARTS = ["a", "b", "a_ends", "b_ends"]
+PARTS = ["a", "b", "a_sizes", "b_sizes"]
 ALIGNMENT = ", ".join(f"{part} array<int>" for part in PARTS)
 CODED = "block string, codes array<int>, times array<bigint>, pairs array<bigint>, holders array<bigint>"
 
@@ -107,23 +107,24 @@ def common_places(shorter: list[int], longer: list[int]) -> tuple[list[int], lis
 
 
 def slice_groups(a_bytes: np.ndarray, b_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the tokens' lengths in bytes: how many tokens of each side lie before every common end."""
+    """From the tokens' lengths in bytes: how many tokens of each side every group has."""
     a_stops, b_stops = a_bytes.cumsum().tolist(), b_bytes.cumsum().tolist()
     if len(a_stops) <= len(b_stops):
         a_places, b_places = common_places(a_stops, b_stops)
     else:
         b_places, a_places = common_places(b_stops, a_stops)
-    return np.array(a_places, np.int32) + 1, np.array(b_places, np.int32) + 1
+    return np.diff(a_places, prepend=-1), np.diff(b_places, prepend=-1)
 
 
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with the struct ``alignment``: ``a``, ``b``, ``a_ends`` and ``b_ends``.
+    """``docs`` with the struct ``alignment``: ``a``, ``b``, ``a_sizes`` and ``b_sizes``.
 
     ``a`` are the byte-level BPE ids of a space and the text, ``b`` the
-    SentencePiece ids of the text. Group ``g`` holds the tokens from
-    ``a_ends[g - 1]`` to before ``a_ends[g]``, and those of ``b`` likewise. Texts
-    that are null or empty, or that either tokenizer does not give back byte by
-    byte, have four empty arrays. A column ``alignment`` of ``docs`` is replaced.
+    SentencePiece ids of the text. The first group holds the first ``a_sizes[0]``
+    and ``b_sizes[0]`` of them, the next group those that follow, and so on.
+    Texts that are null or empty, or that either tokenizer does not give back
+    byte by byte, have four empty arrays. A column ``alignment`` of ``docs`` is
+    replaced.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((Path(ranks_file).read_bytes(), read_model(model_file)))
@@ -141,7 +142,7 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text_column:
                 return none
             return a, b, *slice_groups(a_sizes[a], b_sizes[b])
 
-        for texts in map(pa.Array.to_pylist, batches):
+        for texts in text_slices(batches):
             found = [one(" " + text, b) if text else none for text, b in zip(texts, table.encode(texts))]
             yield pa.StructArray.from_arrays([list_array(part, pa.int32()) for part in zip(*found)], PARTS)
 
@@ -154,23 +155,21 @@ def written_ids(after: str) -> np.ndarray:
     return np.array([f"{i}{after}" for i in range(1 << ID_BITS)], object)
 
 
-def write_groups(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
+def write_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
     """Groups as text, such as ``1,2|7;3|8,9``: ids of both sides, with ``;`` between groups."""
-    if not len(a_ends):
-        return ""
     written = np.empty(len(a) + len(b), object)
+    a_ends, b_ends = a_sizes.cumsum(), b_sizes.cumsum()
     # Before a group's ids of one side stand that side's earlier ids and, of the other side, those of earlier groups.
-    sides = ((a, a_ends, np.concatenate([[0], b_ends[:-1]]), "|"), (b, b_ends, a_ends, ";"))
-    for ids, ends, others, after in sides:
-        places = np.arange(len(ids)) + np.repeat(others, np.diff(ends, prepend=0))
+    for ids, sizes, ends, others, after in ((a, a_sizes, a_ends, b_ends - b_sizes, "|"), (b, b_sizes, b_ends, a_ends, ";")):
+        places = np.arange(len(ids)) + np.repeat(others, sizes)
         written[places] = written_ids(",")[ids]
         written[places[ends - 1]] = written_ids(after)[ids[ends - 1]]
     return "".join(written)[:-1]
 
 
-def different(ids: list[np.ndarray], ends: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def different(ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every group's different ids: numbers of the groups, the ids, and how often each occurs in its group."""
-    sizes = np.concatenate([np.diff(e, prepend=0) for e in ends])
+    sizes = np.concatenate(sizes)
     keys, times = np.unique(
         np.repeat(np.arange(len(sizes)), sizes) << ID_BITS | np.concatenate(ids).astype(np.int64), return_counts=True
     )
@@ -178,13 +177,13 @@ def different(ids: list[np.ndarray], ends: list[np.ndarray]) -> tuple[np.ndarray
 
 
 def code_block(
-    a: list[np.ndarray], b: list[np.ndarray], a_ends: list[np.ndarray], b_ends: list[np.ndarray]
+    a: list[np.ndarray], b: list[np.ndarray], a_sizes: list[np.ndarray], b_sizes: list[np.ndarray]
 ) -> pa.StructArray:
     """Links of some documents: ``pairs`` of ids and their numbers of ``holders`` in the first
     row, and for each document the ``codes`` of its pairs and how many ``times`` it links them."""
-    groups = np.array(list(map(len, a_ends)))
-    a_group, a, a_times = different(a, a_ends)
-    b_group, b, b_times = different(b, b_ends)
+    groups = np.array(list(map(len, a_sizes)))
+    a_group, a, a_times = different(a, a_sizes)
+    b_group, b, b_times = different(b, b_sizes)
     # Each of a group's ids of one side meets each of the other side.
     partners = np.bincount(b_group, minlength=groups.sum())
     first = partners.cumsum() - partners
@@ -211,9 +210,9 @@ def code_block(
 
 
 def code_links(aligned: pa.Array) -> pa.Array:
-    a, b, a_ends, b_ends = (list_rows(aligned.field(part)) for part in PARTS)
+    a, b, a_sizes, b_sizes = (list_rows(aligned.field(part)) for part in PARTS)
     blocks = slices([len(x) + len(y) for x, y in zip(a, b)], 1_000_000)
-    return pa.concat_arrays([code_block(a[part], b[part], a_ends[part], b_ends[part]) for part in blocks])
+    return pa.concat_arrays([code_block(a[part], b[part], a_sizes[part], b_sizes[part]) for part in blocks])
 
 
 def count_links(aligned: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -24,3 +25,11 @@ def slices(sizes: list[int], most: int) -> list[slice]:
     parts = groupby(enumerate(accumulate(sizes)), key=lambda item: item[1] // most)
     places = [[place for place, _ in part] for _, part in parts]
     return [slice(part[0], part[-1] + 1) for part in places]
+
+
+def text_slices(batches: Iterable[pa.Array], letters: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts of a column in lists of about so many characters, however many rows a batch has."""
+    for batch in batches:
+        texts = batch.to_pylist()
+        for part in slices(list(map(len, texts)), letters):
+            yield texts[part]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from squadstats.llm.arrays import list_array, list_rows, slices
+from squadstats.llm.arrays import list_array, list_rows, text_slices
 
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
@@ -67,16 +67,14 @@ class PieceTable:
         self.ids.update(zip(words, (array("i", ids or self.marker_alone).tobytes() for ids in found)))
         self.letters += sum(map(len, words))
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Each text's ids; the words of a few million characters are segmented together."""
-        for part in slices(list(map(len, texts)), 2_000_000):
-            words = [marked_words(text) for text in texts[part]]
-            if self.letters > self.most_letters:
-                self.ids.clear()
-                self.letters = 0
-            self.segment(list(set().union(*words).difference(self.ids)))
-            for found in words:
-                yield np.frombuffer(b"".join(map(self.ids.__getitem__, found)), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's ids."""
+        words = [marked_words(text) for text in texts]
+        if self.letters > self.most_letters:
+            self.ids.clear()
+            self.letters = 0
+        self.segment(list(set().union(*words).difference(self.ids)))
+        return [np.frombuffer(b"".join(map(self.ids.__getitem__, found)), np.int32) for found in words]
 
 
 def encode_texts(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
@@ -90,8 +88,8 @@ def encode_texts(docs: DataFrame, model_file: str, text_column: str = "text") ->
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = PieceTable(shared.value)
-        for texts in batches:
-            yield list_array(list(table.encode(texts.to_pylist())), pa.int32())
+        for texts in text_slices(batches):
+            yield list_array(table.encode(texts), pa.int32())
 
     return docs.withColumn("pieces", encode(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
 

@@ -174,9 +174,9 @@ def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers' tokens of every document line up, and how widely its links are shared."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    aligned = alignment.align_tokens(
-        documents, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
-    )
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    # Written, so that segmenting and counting never need a task's memory at once.
+    aligned = stage(alignment.align_tokens(documents, *files).drop("text"), "alignments")
 
     def digest(found: pa.Array) -> pa.Array:
         texts = map(alignment.write_groups, *(list_rows(found.field(part)) for part in alignment.PARTS))
@@ -185,7 +185,7 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = F.col("alignment")
     described = aligned.select(
         "doc_id",
-        *(F.size(found[part]).cast("bigint").alias(name) for name, part in (("n_a", "a"), ("n_b", "b"), ("n_groups", "a_ends"))),
+        *(F.size(found[part]).cast("bigint").alias(name) for name, part in (("n_a", "a"), ("n_b", "b"), ("n_groups", "a_sizes"))),
         F.arrow_udf(digest, "string")(found).alias("groups_sha256"),
         "alignment",
     )

@@ -107,7 +107,7 @@ def test_groups_and_links_match_plain_counting(docs, files):
     linked = {r.doc_id: r.links for r in alignment.count_links(aligned).collect()}
     expected = [groups_of(text, files) for text in TEXTS]
     written = [";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups) for groups in expected]
-    assert [alignment.write_groups(*map(np.array, found[i])) for i in range(len(TEXTS))] == written
+    assert [alignment.write_groups(*(np.array(part, int) for part in found[i])) for i in range(len(TEXTS))] == written
     links = [
         sum((Counter({(x, y): n * m for x, n in Counter(a).items() for y, m in Counter(b).items()}) for a, b in groups), Counter())
         for groups in expected
