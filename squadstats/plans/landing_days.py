@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from squadstats.operators.small_tables import checked_broadcast
 from squadstats.plans.batch_job import QUARANTINE_COLUMNS, daily_rows, landing_day
 from squadstats.schemas import stats_table_schema
-from squadstats.sinks.stats_table import PARTITION_COLUMN, fresh_folder, publish_day
+from squadstats.sinks.stats_table import PARTITION_COLUMN, fresh_folder
 
 DAY = "landing_day"
 
@@ -32,12 +32,21 @@ def create_landing_day_tables(spark: SparkSession, table: str, quarantine: str,
         )
 
 
+def _publish_day(spark: SparkSession, table: str, day: dt.date, folder: str) -> None:
+    """Makes ``folder`` the content of one day's partition, with one catalog call."""
+    partition = f"PARTITION ({DAY} = DATE '{day}')"
+    if spark.sql(f"SHOW PARTITIONS {table} {partition}").isEmpty():
+        spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{folder}'")
+    else:
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
+
+
 def _replace_days(spark: SparkSession, rows: DataFrame, table: str) -> None:
     folder = fresh_folder(spark, table)
     rows.write.partitionBy(DAY).parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
     for (day,) in written.select(DAY).distinct().collect():
-        publish_day(spark, table, day, f"{folder}/{DAY}={day}", DAY)
+        _publish_day(spark, table, day, f"{folder}/{DAY}={day}")
 
 
 def load_landing_days(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from squadstats.operators.checks import eligible_players
 from squadstats.operators.small_tables import checked_broadcast
-from squadstats.plans.team_stats import team_stats, to_table_rows
+from squadstats.plans.team_stats import run_time, team_stats, to_table_rows
 from squadstats.scratch import stage
-from squadstats.sinks.stats_table import append_stats_table
+from squadstats.sinks.stats_table import new_load, publish_loads, require_table, set_aside, write_load
 from squadstats.sources.json_arrays import array_elements
 
 FILE_KEY = ["file_id", "file_name", "exported_at"]
@@ -27,14 +27,15 @@ def latest_squads_load(
 ) -> DataFrame:
     """Appends the statistics of every team's latest squad to ``table``.
 
-    A file with anything but valid players of named teams is broken: it is added
-    to ``broken_path`` (``file_id``, ``file_name``) and counts for no team. Of
-    the others, each team's squad is what the latest one that names it holds.
-    Fails like ``team_stats``, and then writes nothing. Returns the appended
-    rows with ``exported_at`` of the file used.
+    A file with anything but valid players of named teams is broken: it is set
+    aside below ``broken_path`` (``file_id``, ``file_name``) and counts for no
+    team. Of the others, each team's squad is what the latest one that names it
+    holds. Fails like ``team_stats``. A run that fails or stops appends nothing
+    and sets nothing aside (see ``rows_set_aside``). Returns the appended rows with
+    ``exported_at`` of the file used.
     """
-    if not spark.catalog.tableExists(table):
-        raise ValueError(f"Stats table {table} does not exist; create it first")
+    require_table(spark, table)
+    now, load = run_time(ingestion_time), new_load()
     elements = stage(array_elements(files, FILE_KEY), "squad-elements")
     bad = F.col("reason").isNotNull() | (F.col("nationality") == "")
     broken = checked_broadcast(elements.filter(bad).select("file_id", "file_name").distinct())
@@ -46,8 +47,8 @@ def latest_squads_load(
     )
     squads = readable.join(latest.drop("exported_at"), ["nationality", "file_id"], "left_semi")
     records = team_stats(eligible_players(squads), rankings, order="element_pos")
-    rows = stage(to_table_rows(records, ingestion_time), "team-rows")
-    append_stats_table(spark, rows, table)
-    broken.write.mode("append").parquet(broken_path)
+    rows = stage(to_table_rows(records, now), "team-rows")
+    set_aside(broken, broken_path, load)
+    publish_loads(spark, table, write_load(spark, rows, table, load, now.date()))
     exports = latest.select(F.col("nationality").alias("teamName"), "exported_at")
     return rows.join(exports, "teamName").select("teamName", "exported_at", *rows.columns[1:])

@@ -100,8 +100,8 @@ def team_stats_unranked(players: DataFrame, order: str | Sequence[str] = "row_or
     return assemble_team_record(groups, F.lit(0))
 
 
-def _timestamp(value: dt.datetime | str | None) -> Column:
-    """One instant for a whole run; by default the moment this is called.
+def run_time(value: dt.datetime | str | None) -> dt.datetime:
+    """One instant for a whole run, in UTC; by default the moment this is called.
     A time without a zone is UTC, whatever the session's time zone."""
     if value is None:
         value = dt.datetime.now(dt.timezone.utc)
@@ -109,7 +109,11 @@ def _timestamp(value: dt.datetime | str | None) -> Column:
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return F.lit(value).cast("timestamp")
+    return value.astimezone(dt.timezone.utc)
+
+
+def _timestamp(value: dt.datetime | str | None) -> Column:
+    return F.lit(run_time(value)).cast("timestamp")
 
 
 def stamp_ingestion(team_records: DataFrame, ingestion_time: dt.datetime | str | None = None) -> DataFrame:

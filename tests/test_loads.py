@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from squadstats import jobs
-from squadstats.plans import batch_job, team_stats as ts
+from squadstats.plans import batch_job, squad_exports, team_stats as ts
 from squadstats.sinks import stats_table
 from squadstats.schemas import PLAYER_FIELDS
 from tests.conftest import DEFAULT_PLAYER, make_players, make_rankings
@@ -91,12 +91,12 @@ def test_load_stopped_before_publishing_changes_nothing(spark, tmp_folder, monke
     stats_table.append_stats_table(spark, ts.team_stats_table_rows(players, rankings, "2026-07-01 08:00:00"), name)
     rows = ts.team_stats_table_rows(players, rankings, "2026-07-01 20:00:00")
     with monkeypatch.context() as stop:
-        stop.setattr(stats_table, "publish_day", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        stop.setattr(stats_table, "publish_loads", lambda *_: (_ for _ in ()).throw(InterruptedError()))
         with pytest.raises(InterruptedError):
             load(spark, rows, name)
-    assert [str(r.ingestionDate) for r in spark.table(name).collect()] == ["2026-07-01 08:00:00"]
+    assert [str(r.ingestionDate) for r in stats_table.read_stats_table(spark, name).collect()] == ["2026-07-01 08:00:00"]
     load(spark, rows, name)
-    times = sorted(str(r.ingestionDate) for r in spark.table(name).collect())
+    times = sorted(str(r.ingestionDate) for r in stats_table.read_stats_table(spark, name).collect())
     assert times[-1] == "2026-07-01 20:00:00"
     assert len(times) == (2 if load is stats_table.append_stats_table else 1)
 
@@ -157,3 +157,64 @@ def test_load_time_text_is_utc(spark):
         assert stamped.select(F.unix_seconds("ingestionDate")).first()[0] == 1785538800
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_append_writes_only_its_own_rows(spark, tmp_folder):
+    name = new_table(spark, tmp_folder)
+    players, rankings = make_players(spark, [KEEPER]), make_rankings(spark, [("Team A", 1)])
+    files = set()
+    for hour in range(3):
+        stats_table.append_stats_table(spark, ts.team_stats_table_rows(players, rankings, f"2026-07-01 0{hour}:00:00"), name)
+        # Each load leaves earlier files in place and adds one with its single row.
+        now = {r[0]: r[1] for r in spark.table(name).groupBy("_metadata.file_path").count().collect()}
+        assert files < set(now) and set(now.values()) == {1}
+        files = set(now)
+    assert len(files) == 3
+
+
+def quarantine_job(spark, players, rankings, name, folder):
+    batch_job.team_stats_job_quarantine(spark, players, rankings, name, f"{folder}/aside")
+
+
+def daily_job(spark, players, rankings, name, folder):
+    batch_job.daily_team_stats_loads(spark, players, rankings, name, f"{folder}/aside", f"{folder}/failed")
+
+
+def squads_job(spark, players, rankings, name, folder):
+    players = players.withColumns({"file_id": F.col("line_no"), "exported_at": F.lit(0).cast("timestamp")})
+    files = players.withColumn("body", F.when(F.col("line") == "bad", "bad").otherwise(F.concat(F.lit("["), "line", F.lit("]"))))
+    squad_exports.latest_squads_load(spark, files, make_rankings(spark, [("Team A", 1)]), name, f"{folder}/aside")
+
+
+@pytest.mark.parametrize(
+    "job, module, steps",
+    [
+        (quarantine_job, batch_job, ["set_aside", "write_load", "publish_loads"]),
+        (daily_job, batch_job, ["fresh_folder", "publish_loads"]),
+        (squads_job, squad_exports, ["set_aside", "publish_loads"]),
+    ],
+)
+def test_statistics_and_rows_set_aside_count_together(spark, tmp_folder, monkeypatch, job, module, steps):
+    name = new_table(spark, tmp_folder)
+    players, rankings = line_tables(spark, {"day=2026-07-01/f": [player_json(), "bad"]}, ["Team A"])
+    job(spark, players, rankings, name, tmp_folder)
+
+    def counts():
+        aside = stats_table.rows_set_aside(spark, name, f"{tmp_folder}/aside")
+        return stats_table.read_stats_table(spark, name).count(), aside.count()
+
+    assert counts() == (1, 1)
+    for step in steps:
+        with monkeypatch.context() as stop:
+            stop.setattr(module, step, lambda *_: (_ for _ in ()).throw(InterruptedError()))
+            with pytest.raises(InterruptedError):
+                job(spark, players, rankings, name, tmp_folder)
+        assert counts() == (1, 1)
+
+
+def test_bad_lines_of_a_run_without_teams_count(spark, tmp_folder):
+    name = new_table(spark, tmp_folder)
+    players, rankings = line_tables(spark, {"f": ["bad", "worse"]}, ["Team A"])
+    quarantine_job(spark, players, rankings, name, tmp_folder)
+    assert stats_table.read_stats_table(spark, name).isEmpty()
+    assert {r.line for r in stats_table.rows_set_aside(spark, name, f"{tmp_folder}/aside").collect()} == {"bad", "worse"}
