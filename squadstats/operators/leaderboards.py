@@ -236,6 +236,34 @@ def _holds_best(metric: Metric) -> Column:
     return same
 
 
+def _first() -> Column:
+    return F.col(ORDER) == F.col("_first_ord")
+
+
+def _first_keeper() -> Column:
+    return F.col(ORDER) == F.col("_keeper_ord")
+
+
+def _deciding(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric], best: DataFrame) -> DataFrame:
+    """``rows`` that a team record depends on, with the columns of ``best`` but the total."""
+    joined = rows.join(best.drop("_total_goals"), list(keys))
+    keep = _first() | _first_keeper()
+    for m in metrics:
+        keep = keep | _holds_best(m)
+    return joined.filter(keep)
+
+
+def deciding_rows(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> tuple[DataFrame, DataFrame]:
+    """The rows that decide each key's record, and ``_total_goals`` of all its rows.
+
+    They are the first row, the first with a save percentage, and those that hold
+    a metric's greatest value. Together with rows that come later they give the
+    same record as all rows would, apart from the total.
+    """
+    best = checked_broadcast(best_values(rows, keys, metrics))
+    return _deciding(rows, keys, metrics, best).select(*rows.columns), best.select(*keys, "_total_goals")
+
+
 def team_record_groups(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
     """Per key: ``_lead_*`` and ``_list_*`` for each metric (as
     ``with_leader_lists`` gives them), ``_total_goals``, ``_sponsor`` (first row)
@@ -248,13 +276,7 @@ def team_record_groups(rows: DataFrame, keys: Sequence[str], metrics: Sequence[M
     """
     keys = list(keys)
     small = checked_broadcast(best_values(rows, keys, metrics))
-    picks = [c for c in small.columns if c not in keys and c != "_total_goals"]
-    joined = rows.join(small.select(*keys, *picks), keys)
-    is_first = F.col(ORDER) == F.col("_first_ord")
-    is_keeper = F.col(ORDER) == F.col("_keeper_ord")
-    keep = is_first | is_keeper
-    for m in metrics:
-        keep = keep | _holds_best(m)
+    is_first, is_keeper = _first(), _first_keeper()
     candidate = {
         m.record: F.when(
             _holds_best(m),
@@ -263,7 +285,7 @@ def team_record_groups(rows: DataFrame, keys: Sequence[str], metrics: Sequence[M
         for m in metrics
     }
     keeper = F.struct(*[F.col(f) for f in KEEPER_FIELDS])
-    matched = joined.filter(keep).select(
+    matched = _deciding(rows, keys, metrics, small).select(
         *keys,
         F.lit(None).cast("long").alias("_total_goals"),
         F.when(is_first, F.col("nationalTeamKitSponsor")).alias("_sponsor"),

@@ -139,6 +139,17 @@ def test_job_from_paths(spark, tmp_folder):
     assert spark.table(name).count() == 1
 
 
+def test_first_lines_from_paths_go_by_decoded_names(spark, tmp_folder):
+    name = new_table(spark, tmp_folder)
+    for folder in ("players", "rankings"):
+        os.makedirs(f"{tmp_folder}/{folder}")
+        for i, file in enumerate(("a b.json", "a!b.json")):
+            with open(f"{tmp_folder}/{folder}/{file}", "w") as f:
+                f.write(player_json(nationalTeamKitSponsor=f"Kit {i}") if folder == "players" else ranking_json("Team A", i))
+    row = batch_job.team_stats_job_from_files(spark, f"{tmp_folder}/players", f"{tmp_folder}/rankings", name).first()
+    assert (row.nationalTeamKitSponsor, row.fifaRanking) == ("Kit 0", 0)
+
+
 def test_quarantine_job_writes_nothing_when_it_fails(spark, tmp_folder):
     name = new_table(spark, tmp_folder)
     players, rankings = line_tables(spark, {"f": [player_json(), "bad"]}, ["Other"])
