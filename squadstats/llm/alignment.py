@@ -70,35 +70,34 @@ class RankEncoder:
         return np.fromiter(chain.from_iterable(ids), np.int32)
 
 
-def rank_bytes(content: bytes) -> list[bytes]:
-    """Each id's bytes."""
-    by_id = {rank: token for token, rank in load_ranks(content).items()}
-    return [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+def rank_sizes(content: bytes) -> np.ndarray:
+    """How many bytes each id stands for."""
+    ranks = load_ranks(content)
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+    return sizes
 
 
-def piece_bytes(model: bytes) -> list[bytes]:
-    """Each id's bytes; pieces such as ``<0x0A>`` stand for one byte."""
+def piece_sizes(model: bytes) -> np.ndarray:
+    """How many bytes each id stands for: one for pieces such as ``<0x0A>``, and for a marker."""
     pieces = load_pieces(model)
-    return [
-        bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace(MARKER, " ").encode()
-        for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
-    ]
+    names = map(pieces.id_to_piece, range(pieces.get_piece_size()))
+    return np.array([1 if pieces.is_byte(i) else len(name.replace(MARKER, " ").encode()) for i, name in enumerate(names)])
 
 
 def common_places(shorter: list[int], longer: list[int]) -> tuple[list[int], list[int]]:
     """The places, in each of two ascending lists, of the values that both hold."""
     in_shorter, in_longer = [], []
     low, size = 0, len(longer)
+    longer = [*longer, float("inf")]
     for place, value in enumerate(shorter):
-        high, step = low, 1
-        while high < size and longer[high] < value:
-            low = high + 1
-            high += step
-            step *= 2
-        if low < high:
-            low = bisect_left(longer, value, low, min(high, size))
-        if low == size:
-            break
+        if longer[low] < value:
+            high, step = low + 1, 2
+            while high < size and longer[high] < value:
+                low = high
+                high += step
+                step *= 2
+            low = bisect_left(longer, value, low + 1, min(high, size))
         if longer[low] == value:
             in_shorter.append(place)
             in_longer.append(low)
@@ -132,18 +131,19 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text_column:
     @F.arrow_udf(ALIGNMENT)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks, model = shared.value
-        encoder, table, a_bytes, b_bytes = RankEncoder(ranks), PieceTable(model), rank_bytes(ranks), piece_bytes(model)
-        a_sizes, b_sizes = (np.array([len(token) for token in tokens]) for tokens in (a_bytes, b_bytes))
+        encoder, table, a_sizes, b_sizes = RankEncoder(ranks), PieceTable(model), rank_sizes(ranks), piece_sizes(model)
+        unknown = load_pieces(model).unk_id()
         none = (np.array([], np.int32),) * 4
 
         def one(text: str, b: np.ndarray) -> tuple:
-            a, whole = encoder.encode(text), text.encode()
-            if any(b"".join(map(s.__getitem__, i.tolist())) != whole for s, i in ((a_bytes, a), (b_bytes, b))):
+            # Byte-level BPE keeps every byte. SentencePiece keeps all but markers and what it has no piece for.
+            if not text or MARKER in text or (b == unknown).any():
                 return none
+            a = encoder.encode(" " + text)
             return a, b, *slice_groups(a_sizes[a], b_sizes[b])
 
         for texts in text_slices(batches):
-            found = [one(" " + text, b) if text else none for text, b in zip(texts, table.encode(texts))]
+            found = [one(text, b) for text, b in zip(texts, table.encode(texts))]
             yield pa.StructArray.from_arrays([list_array(part, pa.int32()) for part in zip(*found)], PARTS)
 
     return docs.withColumn("alignment", align(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
@@ -211,7 +211,7 @@ def code_block(
 
 def code_links(aligned: pa.Array) -> pa.Array:
     a, b, a_sizes, b_sizes = (list_rows(aligned.field(part)) for part in PARTS)
-    blocks = slices([len(x) + len(y) for x, y in zip(a, b)], 1_000_000)
+    blocks = slices([len(x) + len(y) for x, y in zip(a, b)], 300_000)
     return pa.concat_arrays([code_block(a[part], b[part], a_sizes[part], b_sizes[part]) for part in blocks])
 
 

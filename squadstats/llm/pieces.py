@@ -54,7 +54,7 @@ class PieceTable:
     """Ids by marked word. The table starts anew once its words have ``most_letters``
     characters together, so its memory is bounded."""
 
-    def __init__(self, model: bytes, most_letters: int = 8_000_000):
+    def __init__(self, model: bytes, most_letters: int = 2_000_000):
         self.pieces = load_pieces(model)
         self.marker_alone = [self.pieces.piece_to_id(MARKER)]
         self.ids: dict[str, bytes] = {}  # 32-bit integers
