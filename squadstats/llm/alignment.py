@@ -18,7 +18,7 @@ import base64
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -26,11 +26,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squadstats.llm.arrays import list_array, list_rows, slices, text_slices
+from squadstats.llm.arrays import list_array, text_slices
 from squadstats.llm.pieces import MARKER, PieceTable, load_pieces, read_model
 from squadstats.llm.rows import unpack
 from squadstats.llm.staging import stage
@@ -45,8 +45,11 @@ LONG_SPACE = re.compile(f"({SPACE}{{1000,}})(?!{SPACE.replace('[', '[^')})")
 ID_BITS = 17
 
 PARTS = ["a", "b", "a_sizes", "b_sizes"]
+Alignment = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 ALIGNMENT = ", ".join(f"{part} array<int>" for part in PARTS)
-CODED = "block string, codes array<int>, times array<bigint>, pairs array<bigint>, holders array<bigint>"
+KNOWN = ["n_a", "n_b", "n_groups", "summary"]
+COUNTED = ["n_links", "n_best", "count_sum"]
+CODED = "n_a bigint, n_b bigint, n_groups bigint, summary string, block string, codes array<int>, times array<bigint>, pairs array<bigint>, holders array<bigint>"
 
 
 @lru_cache(maxsize=2)
@@ -115,6 +118,29 @@ def slice_groups(a_bytes: np.ndarray, b_bytes: np.ndarray) -> tuple[np.ndarray,
     return np.diff(a_places, prepend=-1), np.diff(b_places, prepend=-1)
 
 
+class Aligner:
+    """Both tokenizers, side by side."""
+
+    def __init__(self, ranks: bytes, model: bytes):
+        self.encoder, self.table = RankEncoder(ranks), PieceTable(model)
+        self.a_bytes, self.b_bytes = rank_sizes(ranks), piece_sizes(model)
+        self.unknown = load_pieces(model).unk_id()
+
+    def align(self, texts: list[str]) -> list[Alignment]:
+        return [self._align(text, b) for text, b in zip(texts, self.table.encode(texts))]
+
+    def _align(self, text: str, b: np.ndarray) -> Alignment:
+        # Byte-level BPE keeps every byte. SentencePiece keeps all but markers and what it has no piece for.
+        if not text or MARKER in text or (b == self.unknown).any():
+            return (np.array([], np.int32),) * 4
+        a = self.encoder.encode(" " + text)
+        return a, b, *slice_groups(self.a_bytes[a], self.b_bytes[b])
+
+
+def _text(column: str) -> Column:
+    return F.coalesce(F.col(f"`{column}`"), F.lit(""))
+
+
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text_column: str = "text") -> DataFrame:
     """``docs`` with the struct ``alignment``: ``a``, ``b``, ``a_sizes`` and ``b_sizes``.
 
@@ -125,28 +151,16 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text_column:
     byte by byte, have four empty arrays. A column ``alignment`` of ``docs`` is
     replaced.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((Path(ranks_file).read_bytes(), read_model(model_file)))
+    shared = docs.sparkSession.sparkContext.broadcast((Path(ranks_file).read_bytes(), read_model(model_file)))
 
     @F.arrow_udf(ALIGNMENT)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, model = shared.value
-        encoder, table, a_sizes, b_sizes = RankEncoder(ranks), PieceTable(model), rank_sizes(ranks), piece_sizes(model)
-        unknown = load_pieces(model).unk_id()
-        none = (np.array([], np.int32),) * 4
-
-        def one(text: str, b: np.ndarray) -> tuple:
-            # Byte-level BPE keeps every byte. SentencePiece keeps all but markers and what it has no piece for.
-            if not text or MARKER in text or (b == unknown).any():
-                return none
-            a = encoder.encode(" " + text)
-            return a, b, *slice_groups(a_sizes[a], b_sizes[b])
-
+        aligner = Aligner(*shared.value)
         for texts in text_slices(batches):
-            found = [one(text, b) for text, b in zip(texts, table.encode(texts))]
-            yield pa.StructArray.from_arrays([list_array(part, pa.int32()) for part in zip(*found)], PARTS)
+            parts = zip(*aligner.align(texts))
+            yield pa.StructArray.from_arrays([list_array(part, pa.int32()) for part in parts], PARTS)
 
-    return docs.withColumn("alignment", align(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
+    return docs.withColumn("alignment", align(_text(text_column)))
 
 
 @lru_cache
@@ -176,11 +190,10 @@ def different(ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[np.ndarra
     return keys >> ID_BITS, keys & ((1 << ID_BITS) - 1), times
 
 
-def code_block(
-    a: list[np.ndarray], b: list[np.ndarray], a_sizes: list[np.ndarray], b_sizes: list[np.ndarray]
-) -> pa.StructArray:
+def code_block(aligned: list[Alignment]) -> dict[str, pa.Array]:
     """Links of some documents: ``pairs`` of ids and their numbers of ``holders`` in the first
     row, and for each document the ``codes`` of its pairs and how many ``times`` it links them."""
+    a, b, a_sizes, b_sizes = zip(*aligned)
     groups = np.array(list(map(len, a_sizes)))
     a_group, a, a_times = different(a, a_sizes)
     b_group, b, b_times = different(b, b_sizes)
@@ -199,33 +212,46 @@ def code_block(
     pairs, codes, holders = np.unique(keys & ((1 << 2 * ID_BITS) - 1), return_inverse=True, return_counts=True)
     cuts = np.searchsorted(keys >> 2 * ID_BITS, np.arange(1, len(groups)))
     later = [[]] * (len(groups) - 1)
-    columns = {
+    return {
         "block": pa.array([uuid.uuid4().hex] * len(groups)),
         "codes": list_array(np.split(codes, cuts), pa.int32()),
         "times": list_array(np.split(times, cuts), pa.int64()),
         "pairs": list_array([pairs, *later], pa.int64()),
         "holders": list_array([holders, *later], pa.int64()),
     }
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def code_links(aligned: pa.Array) -> pa.Array:
-    a, b, a_sizes, b_sizes = (list_rows(aligned.field(part)) for part in PARTS)
-    blocks = slices([len(x) + len(y) for x, y in zip(a, b)], 300_000)
-    return pa.concat_arrays([code_block(a[part], b[part], a_sizes[part], b_sizes[part]) for part in blocks])
-
-
-def count_links(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with the struct ``links`` in place of ``alignment``.
-
-    A pair of ids counts as many documents as hold it linked, repeated rows each
-    time. ``n_links`` is a document's number of linked tokens, ``n_best`` how many
-    of its links have the highest count that their ``a`` id has anywhere, and
-    ``count_sum`` the sum of its links' counts. Documents without tokens have 0 in
-    all three; an empty table stays empty.
+def count_links(
+    docs: DataFrame,
+    ranks_file: str,
+    model_file: str,
+    text_column: str = "text",
+    summary: Callable[..., str] = lambda *alignment: "",
+) -> DataFrame:
+    """``docs`` with the struct ``links`` in place of the text.
+
+    Texts are aligned as ``align_tokens`` does, and a pair of ids counts as many
+    documents as hold it linked, repeated rows each time. The struct has the
+    numbers of tokens ``n_a`` and ``n_b`` and of groups ``n_groups``; the number of
+    linked tokens ``n_links``; how many of the links have the highest count that
+    their ``a`` id has anywhere, ``n_best``; the sum of the links' counts,
+    ``count_sum``; and what ``summary`` makes of the alignment's four arrays. All
+    numbers are 0 for documents without tokens. An empty table stays empty.
     """
-    rows = aligned.select(F.struct(*(F.col(f"`{c}`") for c in aligned.columns if c != "alignment")).alias("row"), "alignment")
-    coded = stage(rows.select("row", F.arrow_udf(code_links, CODED)("alignment").alias("coded")), "links").select("row", "coded.*")
+    shared = docs.sparkSession.sparkContext.broadcast((Path(ranks_file).read_bytes(), read_model(model_file)))
+
+    @F.arrow_udf(CODED)
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        aligner = Aligner(*shared.value)
+        for texts in text_slices(batches):
+            aligned = aligner.align(texts)
+            a, b, groups, _ = ([len(row[part]) for row in aligned] for part in range(4))
+            columns = {"n_a": a, "n_b": b, "n_groups": groups, "summary": [summary(*row) for row in aligned]}
+            columns |= code_block(aligned)
+            yield pa.StructArray.from_arrays(list(map(pa.array, columns.values())), list(columns))
+
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column)).alias("row")
+    coded = stage(docs.select(others, code(_text(text_column)).alias("coded")), "links").select("row", "coded.*")
     listed = coded.select(
         "block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("code", "found")
     )
@@ -255,17 +281,12 @@ def count_links(aligned: DataFrame) -> DataFrame:
             return pa.array(np.diff(np.concatenate([[0], values.cumsum()])[stops]), pa.int64())
 
         best, count = (pairs[name].to_numpy()[place][found] for name in ("best", "count"))
-        return pa.table(
-            {
-                "row": documents["row"],
-                "n_links": total(weights),
-                "n_best": total(weights * best),
-                "count_sum": total(weights * count),
-            }
-        )
-
-    result = T.StructType([coded.schema["row"], *(T.StructField(n, T.LongType()) for n in ("n_links", "n_best", "count_sum"))])
-    summed = (
-        coded.select("block", "row", "codes", "times").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(answer, result)
-    )
-    return unpack(summed, links=F.struct("n_links", "n_best", "count_sum"))
+        known = {name: documents[name] for name in ("row", *KNOWN)}
+        return pa.table(known | {"n_links": total(weights), "n_best": total(weights * best), "count_sum": total(weights * count)})
+
+    result = T.StructType([coded.schema[name] for name in ("row", *KNOWN)])
+    for name in COUNTED:
+        result.add(name, T.LongType())
+    documents = coded.drop("pairs", "holders").groupBy("block")
+    summed = documents.cogroup(answers.groupBy("block")).applyInArrow(answer, result)
+    return unpack(summed, links=F.struct(*KNOWN, *COUNTED))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,6 @@ from squadstats.llm import (
     vectors,
     whitening,
 )
-from squadstats.llm.arrays import list_rows
 from squadstats.llm.labels import fold
 from squadstats.llm.staging import stage
 from squadstats.sources.tables import read_table
@@ -173,23 +172,16 @@ def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers' tokens of every document line up, and how widely its links are shared."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
-    # Written, so that segmenting and counting never need a task's memory at once.
-    aligned = stage(alignment.align_tokens(documents, *files).drop("text"), "alignments")
 
-    def digest(found: pa.Array) -> pa.Array:
-        texts = map(alignment.write_groups, *(list_rows(found.field(part)) for part in alignment.PARTS))
-        return pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts], pa.string())
+    def digest(*groups: np.ndarray) -> str:
+        text = alignment.write_groups(*groups)
+        return hashlib.sha256(text.encode()).hexdigest() if text else ""
 
-    found = F.col("alignment")
-    described = aligned.select(
-        "doc_id",
-        *(F.size(found[part]).cast("bigint").alias(name) for name, part in (("n_a", "a"), ("n_b", "b"), ("n_groups", "a_sizes"))),
-        F.arrow_udf(digest, "string")(found).alias("groups_sha256"),
-        "alignment",
-    )
-    return alignment.count_links(described).select("doc_id", "n_a", "n_b", "n_groups", "links.*", "groups_sha256")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.count_links(documents, *files, summary=digest).select(
+        "doc_id", "links.*"
+    ).withColumnRenamed("summary", "groups_sha256")
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

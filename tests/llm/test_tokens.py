@@ -102,9 +102,11 @@ def groups_of(text, files):
 
 
 def test_groups_and_links_match_plain_counting(docs, files):
-    aligned = alignment.align_tokens(docs, files["byte_bpe_50k.tiktoken"], files["piece_bpe_32k.model"])
-    found = {r.doc_id: r.alignment for r in aligned.collect()}
-    linked = {r.doc_id: r.links for r in alignment.count_links(aligned).collect()}
+    tokenizers = files["byte_bpe_50k.tiktoken"], files["piece_bpe_32k.model"]
+    found = {r.doc_id: r.alignment for r in alignment.align_tokens(docs, *tokenizers).collect()}
+    counted = alignment.count_links(docs, *tokenizers, summary=alignment.write_groups)
+    assert counted.columns == ["doc_id", "pieces", "alignment", "links"]
+    linked = {r.doc_id: r.links for r in counted.collect()}
     expected = [groups_of(text, files) for text in TEXTS]
     written = [";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups) for groups in expected]
     assert [alignment.write_groups(*(np.array(part, int) for part in found[i])) for i in range(len(TEXTS))] == written
@@ -116,8 +118,12 @@ def test_groups_and_links_match_plain_counting(docs, files):
     highest = {a: max(n for (x, _), n in holders.items() if x == a) for a, _ in holders}
     for i, pairs in enumerate(links):
         assert tuple(linked[i]) == (
+            sum(len(a) for a, _ in expected[i]),
+            sum(len(b) for _, b in expected[i]),
+            len(expected[i]),
+            written[i],
             pairs.total(),
             sum(n for pair, n in pairs.items() if holders[pair] == highest[pair[0]]),
             sum(n * holders[pair] for pair, n in pairs.items()),
         )
-    assert alignment.count_links(aligned.limit(0)).count() == 0
+    assert alignment.count_links(docs.limit(0), *tokenizers).count() == 0
