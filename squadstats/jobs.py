@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadstats.operators import checks, competition, quality, rankings, typed
+from squadstats.operators import checks, competition, percentiles, quality, rankings, typed
 from squadstats.plans import batch_job, leaders_flat, squad_exports, team_stats as ts
 from squadstats.plans.leaderboard_changes import leaderboard_changes as changes_between_loads
 from squadstats.scratch import new_folder
@@ -95,6 +95,10 @@ def latest_squads_load(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def squad_history(spark: SparkSession, d: str) -> DataFrame:
+    return squad_exports.squad_history(read_table(spark, d, "team_files", spread=True))
+
+
 def load_day_problems(spark: SparkSession, d: str) -> DataFrame:
     return batch_job.load_day_problems(
         spark, read_table(spark, d, "player_lines", spread=True), read_table(spark, d, "ranking_lines")
@@ -231,6 +235,10 @@ def competition_leaders(spark: SparkSession, d: str) -> DataFrame:
     return competition.competition_leaders(_players(spark, d))
 
 
+def player_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    return percentiles.player_percentiles(_players(spark, d))
+
+
 # Rankings
 
 

@@ -20,10 +20,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for staged data")
-    return root.rstrip("/")
+    ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
