@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from squadstats.operators.small_tables import checked_broadcast
 from squadstats.plans.batch_job import QUARANTINE_COLUMNS, daily_rows, landing_day
 from squadstats.schemas import stats_table_schema
-from squadstats.sinks.stats_table import PARTITION_COLUMN, fresh_folder
+from squadstats.sinks.stats_table import PARTITION_COLUMN, empty_folder, fresh_folder
+from squadstats.sources.json_lines import player_line_checks, with_nationality_check
 
 DAY = "landing_day"
 
@@ -41,12 +42,17 @@ def _publish_day(spark: SparkSession, table: str, day: dt.date, folder: str) ->
         spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
 
 
-def _replace_days(spark: SparkSession, rows: DataFrame, table: str) -> None:
+def _replace_days(spark: SparkSession, rows: DataFrame, table: str, emptied: DataFrame | None = None) -> None:
+    """Puts ``rows`` in the place of their days' earlier ones; days of ``emptied`` without any lose theirs."""
     folder = fresh_folder(spark, table)
     rows.write.partitionBy(DAY).parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(folder)
-    for (day,) in written.select(DAY).distinct().collect():
+    days = {day for (day,) in spark.read.schema(rows.schema).parquet(folder).select(DAY).distinct().collect()}
+    for day in days:
         _publish_day(spark, table, day, f"{folder}/{DAY}={day}")
+    without = {day for (day,) in emptied.collect()} - days if emptied is not None else set()
+    nothing = empty_folder(spark, table) if without else None
+    for day in without:
+        _publish_day(spark, table, day, nothing)
 
 
 def load_landing_days(
@@ -57,13 +63,17 @@ def load_landing_days(
     quarantine: str,
     report_path: str,
     ingestion_time: dt.datetime | str | None = None,
+    unknown_keys: str = "fail",
 ) -> None:
     """Computes every landing day of ``player_lines`` and replaces it in both tables.
 
-    Days that fail are added to ``report_path`` and stay as they were.
+    Days that fail are added to ``report_path`` and stay as they were. With
+    ``unknown_keys="ignore"``, lines may hold more fields than a player record has.
     """
-    rows, failed_days, bad_lines = daily_rows(spark, player_lines, ranking_lines, ingestion_time)
-    _replace_days(spark, bad_lines.select(*QUARANTINE_COLUMNS, DAY), quarantine)
+    rows, failed_days, bad_lines = daily_rows(spark, player_lines, ranking_lines, ingestion_time, unknown_keys)
+    computed = player_lines.select(landing_day().alias(DAY)).filter(F.col(DAY).isNotNull()).distinct()
+    good_days = computed.join(failed_days, DAY, "left_anti")
+    _replace_days(spark, bad_lines.select(*QUARANTINE_COLUMNS, DAY), quarantine, good_days)
     _replace_days(spark, rows, table)
     failed_days.write.mode("append").parquet(report_path)
 
@@ -86,3 +96,27 @@ def reload_late_days(
     late = checked_broadcast(dated.filter(F.col("ingest_time") > F.lit(loaded_until)).select(DAY).distinct())
     lines = dated.join(late, DAY, "left_semi").select(*player_lines.columns)
     load_landing_days(spark, lines, ranking_lines, table, quarantine, report_path, ingestion_time)
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    player_lines: DataFrame,
+    ranking_lines: DataFrame,
+    table: str,
+    quarantine: str,
+    report_path: str,
+    ingestion_time: dt.datetime | str | None = None,
+) -> None:
+    """Recovers bad lines whose only fault is fields that the provider has added.
+
+    The landing days they belong to are loaded anew from all their lines, with
+    unknown fields ignored. Lines that are still bad stay in quarantine. A day
+    that fails keeps its earlier rows and quarantine and is added to
+    ``report_path``; days without a recovered line are left alone.
+    """
+    dated = player_lines.withColumn(DAY, landing_day())
+    extended = player_line_checks(dated).filter(F.col("_reason") == "unknown_key").select(*dated.columns)
+    tolerated = with_nationality_check(player_line_checks(extended, unknown_keys="ignore"))
+    recovered = checked_broadcast(tolerated.filter(F.col("_reason").isNull()).select(DAY).distinct())
+    lines = dated.join(recovered, DAY, "left_semi").select(*player_lines.columns)
+    load_landing_days(spark, lines, ranking_lines, table, quarantine, report_path, ingestion_time, unknown_keys="ignore")

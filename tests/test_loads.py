@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from squadstats import jobs
-from squadstats.plans import batch_job, squad_exports, team_stats as ts
+from squadstats.plans import batch_job, landing_days, squad_exports, team_stats as ts
 from squadstats.sinks import stats_table
 from squadstats.schemas import PLAYER_FIELDS
 from tests.conftest import DEFAULT_PLAYER, make_players, make_rankings
@@ -229,3 +229,30 @@ def test_bad_lines_of_a_run_without_teams_count(spark, tmp_folder):
     quarantine_job(spark, players, rankings, name, tmp_folder)
     assert stats_table.read_stats_table(spark, name).isEmpty()
     assert {r.line for r in stats_table.rows_set_aside(spark, name, f"{tmp_folder}/aside").collect()} == {"bad", "worse"}
+
+
+def test_replay_recovers_lines_with_added_fields(spark, tmp_folder):
+    table, quarantine = (f"{name}_{uuid.uuid4().hex[:10]}" for name in ("stats", "quarantine"))
+    landing_days.create_landing_day_tables(spark, table, quarantine, f"{tmp_folder}/days")
+    extended = player_json(goalsScored="7")[:-1] + ', "shirtSize": "M"}'
+    files = {
+        "day=2026-07-01/a": [player_json(), extended],
+        "day=2026-07-02/a": [player_json(), extended, "bad"],
+        "day=2026-07-03/a": [player_json(), "bad"],
+        # Without the longer line this day has no player, and with it an unranked team.
+        "day=2026-07-04/a": [extended.replace("Team A", "Unranked")],
+    }
+    players, rankings = line_tables(spark, files, ["Team A"])
+    args = (spark, players, rankings, table, quarantine, f"{tmp_folder}/failed")
+
+    def state():
+        rows = {(r.landing_day.day, r.teamTotalGoals, r.ingestionDate.day) for r in spark.table(table).collect()}
+        return rows, sorted((r.landing_day.day, r.reason) for r in spark.table(quarantine).collect())
+
+    landing_days.load_landing_days(*args, "2026-08-01 12:00:00")
+    first = [(1, "unknown_key"), (2, "malformed"), (2, "unknown_key"), (3, "malformed"), (4, "unknown_key")]
+    assert state() == ({(1, 1, 1), (2, 1, 1), (3, 1, 1)}, first)
+    for _ in range(2):
+        landing_days.replay_quarantine(*args, "2026-08-02 12:00:00")
+        assert state() == ({(1, 8, 2), (2, 8, 2), (3, 1, 1)}, [(2, "malformed"), (3, "malformed"), (4, "unknown_key")])
+    assert {r.landing_day.day for r in spark.read.parquet(f"{tmp_folder}/failed").collect()} == {4}
