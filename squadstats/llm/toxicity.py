@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadstats.llm.charlm import CharacterModels, WordScores, count_ngrams, fit_models, in_portions
-from squadstats.llm.labels import labelled_sample
 from squadstats.llm.rows import pack, unpack
 from squadstats.llm.staging import stage
 
@@ -61,16 +60,29 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learns from the documents (``doc_id``, ``text``) that ``labels`` marks 0 or 1.
 
-    Letter sequences are counted over three quarters of all labelled texts;
-    the curve is fitted on at most ``calibration_rows`` of the rest. If either
-    part knows one kind only, every text gets that kind's score.
+    The curve is fitted on texts of each kind, at most half of ``calibration_rows``
+    and about a quarter of what there is, weighted by how common the kind is.
+    Letter sequences are counted over all other labelled texts. Ids labelled
+    both ways count as 0. If only one kind is known, every text gets its score.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    counted = known.where(part != 0).groupBy("doc_id").agg(F.min(label).cast("int").cast("string").alias("kind"))
+    known = (
+        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+        .groupBy("doc_id")
+        .agg(F.min(label).cast("double").alias("label"))
+    )
+    quarter = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
+    by_kind = (
+        quarter.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows // 2)
+        for kind in (0, 1)
+    )
+    chosen = stage(DataFrame.unionByName(*by_kind), "toxicity-calibration")
+    common, drawn = (dict(found.groupBy("label").count().collect()) for found in (known, chosen))
+    counted = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti").select(
+        "doc_id", F.col("label").cast("int").cast("string").alias("kind")
+    )
     # The labels grow with the corpus, so they are never broadcast.
     ngrams = count_ngrams(docs.select("doc_id", "text").join(counted.hint("merge"), "doc_id"), order)
-    sample = labelled_sample(docs.select("doc_id", "text"), known.where(part == 0), label, calibration_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     models = fit_models(ngrams, order, shared_backoff=True)
     kinds = {float(kind) for kind in models.levels}
     if len(kinds) == 2:
@@ -79,8 +91,9 @@ def fit_toxicity(
         kinds = {r[0] for r in rows.select("label").distinct().collect()}
     if len(kinds) < 2:
         return ToxicityModel(None, (0.0, 0.0), 10.0 if kinds == {1.0} else -10.0)
-    features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    curve = LogisticRegression(regParam=0.001, maxIter=50).fit(features)
+    weight = F.when(F.col("label") == 1, common[1.0] / drawn[1.0]).otherwise(common[0.0] / drawn[0.0])
+    features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.withColumn("weight", weight))
+    curve = LogisticRegression(regParam=0.001, maxIter=50, weightCol="weight").fit(features)
     return ToxicityModel(models, tuple(map(float, curve.coefficients)), float(curve.intercept))
 
 

@@ -140,6 +140,16 @@ def labelled(spark):
     return documents(spark, marked), labels
 
 
+def test_rare_toxic_texts_are_learnt_with_a_small_calibration(spark):
+    texts = [f"lorem amet ipsum {'grolk' if i % 100 == 0 else 'dolor'} {i % 7}" for i in range(2_000)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", docs.text.contains("grolk").cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels, calibration_rows=20)
+    found = toxicity.score_toxicity(docs, model).where("toxicity >= 0.5").select("text").distinct().collect()
+    assert found and all("grolk" in r.text for r in found)
+    assert toxicity.score_toxicity(docs, model).where("toxicity >= 0.5").count() == 20
+
+
 def test_toxicity_finds_a_single_word(spark):
     docs, labels = labelled(spark)
     model = toxicity.fit_toxicity(docs, labels, label="marked")
