@@ -13,6 +13,7 @@ from squadstats.operators import competition, quality
 from squadstats.plans import landing_days, squad_exports, team_stats as ts
 from squadstats.plans.leaderboard_changes import leaderboard_changes
 from squadstats.sources import json_arrays
+from squadstats.sinks.stats_table import rows_set_aside
 from tests.conftest import make_players, make_rankings
 from tests.test_loads import KEEPER, line_tables, new_table, player_json
 
@@ -72,7 +73,8 @@ def test_latest_readable_squad_counts(spark, tmp_folder):
     assert spark.table(table).isEmpty() and not os.path.exists(broken)
     rows = squad_exports.latest_squads_load(spark, exports, make_rankings(spark, [("Team A", 1)]), table, broken)
     assert [(r.teamTotalGoals, r.exported_at.day) for r in rows.collect()] == [(10, 2)]
-    assert {tuple(r) for r in spark.read.parquet(broken).collect()} == {(3, "f3"), (5, "f5")}
+    aside = rows_set_aside(spark, table, broken).drop("loadId")
+    assert sorted(tuple(r) for r in aside.collect()) == [(3, "f3"), (5, "f5")]
     assert spark.table(table).count() == 1
 
 
