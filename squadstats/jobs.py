@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadstats.operators import checks, competition, percentiles, quality, rankings, typed
+from squadstats.operators import checks, competition, percentiles, quality, rankings, team_names, typed
 from squadstats.plans import batch_job, leaders_flat, squad_exports, team_stats as ts
 from squadstats.plans.leaderboard_changes import leaderboard_changes as changes_between_loads
 from squadstats.scratch import new_folder
@@ -266,6 +266,12 @@ def derive_rankings_runs(spark: SparkSession, d: str) -> DataFrame:
     return leaders_flat.derive_rankings_runs(_players(spark, d))
 
 
+def conform_team_names(spark: SparkSession, d: str) -> DataFrame:
+    return team_names.conform_team_names(
+        _players(spark, d), _rankings(spark, d), new_folder(spark, "named-players"), new_folder(spark, "named-rankings")
+    )
+
+
 # Team records and their shapes
 
 
