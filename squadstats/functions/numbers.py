@@ -79,17 +79,15 @@ def best_first_key(text: Column | str, kind: str, order: Column | str) -> Column
     return F.when(v.isNotNull(), key)
 
 
-def value_rank(text: Column | str, kind: str) -> Column:
-    """The value part of ``best_first_key`` without the row order, for equality."""
+def text_rank(text: Column | str, kind: str) -> Column:
+    """Ascending rank of a text's value, equal for texts of equal value, else null.
+
+    Counts and rates have ranks of one type. Floats rank as in ``best_first_key``.
+    """
     t = _col(text)
-    v = parsed_value(t, kind)
-    if kind == "int":
-        return F.when(v.isNotNull(), F.struct(v.cast("long").alias("value")))
-    negative_zero = (v == F.lit(0.0)) & float_core(t).startswith("-")
-    return F.when(
-        v.isNotNull(),
-        F.struct(v.alias("value"), negative_zero.alias("neg_zero")),
-    )
+    v = parsed_value(t, kind).cast("double")
+    negative_zero = (v == F.lit(0.0)) & float_core(t).startswith("-") if kind == "float" else F.lit(False)
+    return F.when(v.isNotNull(), F.struct(v.alias("value"), (~negative_zero).alias("not_neg_zero")))
 
 
 def table_number(text: Column | str, kind: str) -> Column:

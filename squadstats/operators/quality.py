@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadstats.functions.numbers import best_first_key, parsed_value, value_rank
+from squadstats.functions.numbers import parsed_value, text_rank
 from squadstats.operators.checks import has_kit_sponsor, has_position
 from squadstats.operators.leaderboards import ORDER, with_order
 from squadstats.operators.small_tables import checked_broadcast
@@ -85,61 +85,37 @@ def team_stats_dq_summary(player_lines: DataFrame, players: DataFrame) -> DataFr
 
 def leader_spelling_splits(players: DataFrame, order: str = "row_ord") -> DataFrame:
     """Per team and metric where the greatest value is written in two or more
-    ways: the leader text, the number of spellings and the rows left out."""
-    rows = with_order(players, order)
-    best = rows.groupBy("nationality").agg(
-        *[
-            F.min(best_first_key(m.source, m.kind, ORDER)).alias(f"_k_{m.source}")
-            for m in REPORT_METRICS
-        ],
-        *[
-            F.min_by(F.col(m.source), best_first_key(m.source, m.kind, ORDER)).alias(f"_t_{m.source}")
-            for m in REPORT_METRICS
-        ],
-    )
+    ways: the leader text, the number of spellings and the rows left out.
 
-    def best_rank(m) -> Column:
-        # The value part of the first row's key, in the form value_rank gives.
-        k = F.col(f"_k_{m.source}")
-        if m.kind == "int":
-            return F.when(k.isNotNull(), F.struct((-k["neg_value"]).alias("value")))
-        return F.when(
-            k.isNotNull(),
-            F.struct((-k["neg_value"]).alias("value"), (k["neg_zero"] == 1).alias("neg_zero")),
-        )
-
-    small = checked_broadcast(
-        best.select(
-            "nationality",
-            *[best_rank(m).alias(f"_b_{m.source}") for m in REPORT_METRICS],
-            *[F.col(f"_t_{m.source}") for m in REPORT_METRICS],
-        )
-    )
-    joined = rows.join(small, "nationality")
-    at_best = F.array(
-        *[
-            F.when(
-                value_rank(m.source, m.kind) == F.col(f"_b_{m.source}"),
-                F.struct(
-                    F.lit(m.source).alias("metric"),
-                    F.col(m.source).alias("text"),
-                    F.col(f"_t_{m.source}").alias("leader_text"),
-                ),
-            )
-            for m in REPORT_METRICS
-        ]
-    )
-    hits = joined.select("nationality", F.explode(F.array_compact(at_best)).alias("h")).select(
-        "nationality", "h.*"
+    Rows are counted per team, metric and text first. Only these distinct texts
+    are parsed and compared, so one scan and one shuffle of counts do.
+    """
+    texts = F.array(*[F.struct(F.lit(m.source).alias("metric"), F.col(m.source).alias("text")) for m in REPORT_METRICS])
+    counted = (
+        with_order(players, order)
+        .select(F.col("nationality").alias("teamName"), ORDER, F.inline(texts))
+        .groupBy("teamName", "metric", "text")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(ORDER).alias("first"))
     )
-    return (
-        hits.groupBy(F.col("nationality").alias("teamName"), "metric")
+    counts = [m.source for m in REPORT_METRICS if m.kind == "int"]
+    rank = F.when(F.col("metric").isin(counts), text_rank("text", "int")).otherwise(text_rank("text", "float"))
+    per_value = (
+        counted.withColumn("rank", rank)
+        .filter(F.col("rank").isNotNull())
+        .groupBy("teamName", "metric", "rank")
         .agg(
-            F.first("leader_text").alias("leader_text"),
-            F.count_distinct("text").alias("spellings"),
-            F.count_if(F.col("text") != F.col("leader_text")).alias("rows_left_out"),
+            F.min(F.struct("first", "text", "n")).alias("leader"),
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("n").alias("holders"),
         )
-        .filter(F.col("spellings") >= 2)
+    )
+    best = per_value.groupBy("teamName", "metric").agg(F.max(F.struct("rank", "leader", "spellings", "holders")).alias("best"))
+    return best.filter(F.col("best.spellings") >= 2).select(
+        "teamName",
+        "metric",
+        F.col("best.leader.text").alias("leader_text"),
+        F.col("best.spellings").alias("spellings"),
+        (F.col("best.holders") - F.col("best.leader.n")).alias("rows_left_out"),
     )
 
 

@@ -115,9 +115,22 @@ def test_preflight_lists_every_problem(spark):
 
 
 def test_spellings_of_one_best_value(spark):
-    players = make_players(spark, [{"tacklesPerNinety": t} for t in ("2.1", "2.10", "2.1", "1.9", "-")])
+    tackles = ("2.1", "2.10", "2.1", "1.9", "-")
+    goals = ("00", "0", "-0", "x", "00")
+    duels = ("1.0", "NaN", "+NaN", " NaN", "Infinity")
+    zeros = ("-0.0", "0.0", "-1", "-0", "-")
+    rows = [
+        {"tacklesPerNinety": t, "goalsScored": g, "totalDuelsWonPerNinety": d, "dribblesPerNinety": z}
+        for t, g, d, z in zip(tackles, goals, duels, zeros)
+    ]
+    players = make_players(spark, [*rows, {"nationality": "B", "tacklesPerNinety": "2.10"}])
     found = quality.leader_spelling_splits(players).collect()
-    assert [tuple(r) for r in found] == [("Team A", "tacklesPerNinety", "2.1", 2, 1)]
+    # 0.0 is greater than -0.0, so the dribbles have one spelling.
+    assert {tuple(r) for r in found} == {
+        ("Team A", "tacklesPerNinety", "2.1", 2, 1),
+        ("Team A", "goalsScored", "00", 3, 2),
+        ("Team A", "totalDuelsWonPerNinety", "NaN", 3, 2),
+    }
 
 
 def test_summary_and_flat_rows(spark):
