@@ -8,9 +8,9 @@ that cell's pivot exceeds the distance to its own by at most twice the range;
 it visits those cells and no others. Cells are then joined on their own.
 
 A cell can hold any part of the data, so its members and its visitors are
-dealt into blocks, and every pair of blocks is one task's work: a product of two
-small matrices. Blocks return numbers of links and, instead of the links, the
-smallest id that each vector reaches within the block.
+dealt into blocks, and every pair of blocks is one task's work: products of
+small matrices, tile by tile. Blocks return numbers of links and, instead of the
+links, a few that connect the same vectors.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from squadstats.llm.staging import stage
 
 # Room for rounding in distances; cosines are compared exactly afterwards.
 ROUNDING = 1e-6
+# Rows of either side that are multiplied at once.
+TILE_ROWS = 2_000
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -38,7 +40,7 @@ def unit_rows(vectors) -> np.ndarray:
 
 
 def smallest_reachable(close: np.ndarray, members: np.ndarray, visitors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id that each member and each visitor reaches by links inside the block."""
+    """The smallest of the given numbers that each member and each visitor reaches by links inside the tile."""
     rows, columns = np.nonzero(close)
     if not len(rows):
         return members, visitors
@@ -58,24 +60,40 @@ def smallest_reachable(close: np.ndarray, members: np.ndarray, visitors: np.ndar
             return members, visitors
 
 
-def join_block(block: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
-    """Links between the members and the visitors of one block, as numbers and smallest ids."""
+def join_block(block: pd.DataFrame, least_cosine: float, tile_rows: int = TILE_ROWS) -> pd.DataFrame:
+    """Links between the members and the visitors of one block.
+
+    Gives every member's number of links, and pairs of nodes that connect what the
+    links connect. Each vector carries the smallest node it has reached so far;
+    where a tile lowers it, the old and the new one are a pair.
+    """
     member = block["member"].to_numpy(bool)
     members, visitors = block[member], block[~member]
     if members.empty or visitors.empty:
-        return pd.DataFrame({"id": [], "reaches": [], "links": []})
-    close = unit_rows(members["vector"]) @ unit_rows(visitors["vector"]).T >= least_cosine
-    ids, others = members["id"].to_numpy(np.int64), visitors["id"].to_numpy(np.int64)
-    # A vector is as close to itself as can be, whatever rounding says.
-    close |= ids[:, None] == others[None, :]
-    links = close @ visitors["copies"].to_numpy(np.float64)
-    reached, others_reached = smallest_reachable(close, ids, others)
-    moved = others_reached != others
+        return pd.DataFrame({"node": [], "reaches": [], "links": []})
+    rows, columns = unit_rows(members["vector"]), unit_rows(visitors["vector"])
+    nodes, others = members["node"].to_numpy(np.int64), visitors["node"].to_numpy(np.int64)
+    copies = visitors["copies"].to_numpy(np.float64)
+    links, least, others_least, pairs = np.zeros(len(nodes)), nodes.copy(), others.copy(), []
+    for i in range(0, len(nodes), tile_rows):
+        mine = slice(i, i + tile_rows)
+        for j in range(0, len(others), tile_rows):
+            theirs = slice(j, j + tile_rows)
+            close = rows[mine] @ columns[theirs].T >= least_cosine
+            # A vector is as close to itself as can be, whatever rounding says.
+            close |= nodes[mine, None] == others[None, theirs]
+            links[mine] += close @ copies[theirs]
+            before = np.concatenate([least[mine], others_least[theirs]])
+            least[mine], others_least[theirs] = smallest_reachable(close, least[mine], others_least[theirs])
+            after = np.concatenate([least[mine], others_least[theirs]])
+            lowered = before != after
+            pairs.append(np.unique(np.stack([before[lowered], after[lowered]]), axis=1))
+    before, after = np.concatenate(pairs, axis=1)
     return pd.DataFrame(
         {
-            "id": np.concatenate([ids, others[moved]]),
-            "reaches": np.concatenate([reached, others_reached[moved]]),
-            "links": np.concatenate([links, np.zeros(moved.sum())]).astype(np.int64),
+            "node": np.concatenate([nodes, before]),
+            "reaches": np.concatenate([nodes, after]),
+            "links": np.concatenate([links, np.zeros(len(before))]).astype(np.int64),
         }
     )
 
@@ -87,7 +105,7 @@ def link_vectors(
     vector_column: str = "embedding",
     label_column: str = "label",
     pivots: int = 8,
-    block_rows: int = 2_000,
+    block_rows: int = 16_000,
 ) -> DataFrame:
     """``vectors`` with the struct ``links``: ``n_links`` and ``component_id``.
 
@@ -96,17 +114,19 @@ def link_vectors(
     ``component_id`` is the smallest id reachable. Rows with a null id, label
     or vector, a null or non-finite component, or only zeros link with
     nothing, nor do vectors of different lengths. Equal vectors are compared
-    once. Ids are whole numbers and unique; more ``pivots`` pay for clustered
-    data. A column ``links`` of ``vectors`` is replaced.
+    once. Ids are whole numbers; rows that share one are vectors of their own. More
+    ``pivots`` pay for clustered data. Each vector is shuffled once for every
+    ``block_rows`` vectors of the cells it visits. A column ``links`` of
+    ``vectors`` is replaced; an empty table gives an empty one.
     """
     vector, spark = F.col(f"`{vector_column}`"), vectors.sparkSession
     rows = pack(vectors, id=F.col(f"`{id_column}`").cast("bigint"), label=F.col(f"`{label_column}`"), vector=vector)
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     usable = F.coalesce(usable, F.lit(False))
-    classes = stage(
-        rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors"
-    )
+    different = rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # The numbers hold from here on because they are read from the written table.
+    classes = stage(different.withColumn("node", F.monotonically_increasing_id()), "vectors")
     chosen = classes.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()
     centres: dict[int, list] = {}
     for row in chosen:
@@ -140,36 +160,37 @@ def link_vectors(
     def dealt(found: DataFrame, member: bool) -> DataFrame:
         """One side of every cell: each vector in one of its side's blocks, for every block of the other side."""
         mine, others = ("member_blocks", "visitor_blocks") if member else ("visitor_blocks", "member_blocks")
-        block = F.pmod(F.xxhash64("id"), F.col(mine)).alias("mine")
+        block = F.pmod(F.xxhash64("node"), F.col(mine)).alias("mine")
         each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1)).alias("theirs")
         sides = ["mine", "theirs"] if member else ["theirs", "mine"]
         return (
             found.join(blocks, key)
-            .select(*key, "id", "copies", "vector", block, each)
-            .select(*key, *(F.col(s).alias(n) for s, n in zip(sides, ["i", "j"])), "id", "copies", "vector", F.lit(member).alias("member"))
+            .select(*key, "node", "copies", "vector", block, each)
+            .select(*key, *(F.col(s).alias(n) for s, n in zip(sides, ["i", "j"])), "node", "copies", "vector", F.lit(member).alias("member"))
         )
 
     both = dealt(placed, True).unionByName(dealt(placed.withColumn("own", F.explode("visits")), False))
     joined = stage(
         both.groupBy(*key, "i", "j").applyInPandas(
-            lambda block: join_block(block, least_cosine), "id bigint, reaches bigint, links bigint"
+            lambda block: join_block(block, least_cosine), "node bigint, reaches bigint, links bigint"
         ),
         "links",
     )
-    components = connected_components(joined.select("id", "reaches"))
-    linked = joined.groupBy("id").agg(F.sum("links").alias("links"))
-    found = stage(
-        classes.select("label", "vector", "id")
-        .join(linked, "id")
-        .join(components, F.col("id") == F.col("node"), "left")
-        .select(
-            F.col("label").alias("of_label"),
-            F.col("vector").alias("of_vector"),
-            (F.col("links") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
-        ),
+    components = connected_components(joined.select("node", "reaches")).withColumnRenamed("node", "linked_node")
+    linked = joined.groupBy("node").agg(F.sum("links").alias("links"))
+    grouped = stage(
+        classes.join(linked, "node")
+        .join(components, F.col("node") == F.col("linked_node"), "left")
+        .select("label", "vector", "id", "links", F.coalesce("component", "node").alias("group")),
         "linked-vectors",
     )
+    smallest = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
+    found = grouped.join(smallest, "group").select(
+        F.col("label").alias("of_label"),
+        F.col("vector").alias("of_vector"),
+        (F.col("links") - 1).alias("n_links"),
+        "component_id",
+    )
     rows = rows.withColumn("usable", usable)
     result = rows.join(
         found, F.col("usable") & (F.col("label") == F.col("of_label")) & (F.col("vector") == F.col("of_vector")), "left"

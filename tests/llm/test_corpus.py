@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from squadstats.llm import decontaminate, language, mixing, quality, sharding, simhash, substrings, toxicity, vectors
@@ -132,6 +133,37 @@ def test_vector_links_equal_all_pairs(spark):
     assert {r.vec_id: tuple(r.links) for r in found} == {i: (len(near.get(i, ())), group[i]) for i, _, _ in rows}
 
 
+def test_tiles_connect_what_one_matrix_connects():
+    rng = random.Random(4)
+    vectors_of = [[rng.gauss(i % 9, 0.6) for _ in range(3)] + [4.0] for i in range(90)]
+    rows = [{"node": i, "vector": v, "copies": 1 + i % 2, "member": member} for i, v in enumerate(vectors_of) for member in (True, False)]
+
+    def found(tile_rows):
+        pairs = vectors.join_block(pd.DataFrame(rows), 0.995, tile_rows)
+        group = list(range(90))
+        for _ in group:
+            for a, b in zip(pairs["node"], pairs["reaches"]):
+                group[a] = group[b] = min(group[a], group[b])
+        return group, pairs.groupby("node")["links"].sum().to_dict()
+
+    whole = found(1_000)
+    assert 1 < len(set(whole[0])) < 60
+    assert found(7) == found(20) == whole
+
+
+def test_vectors_sharing_an_id_are_apart(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 1.0], 0), (0, [0.01, 1.0], 0), (None, [1.0, 0.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = vectors.link_vectors(table).collect()
+    assert sorted((tuple(r.embedding), *r.links) for r in found if r.vec_id is not None) == [
+        ((0.0, 1.0), 2, 0),
+        ((0.0, 1.0), 2, 0),
+        ((0.01, 1.0), 2, 0),
+        ((1.0, 0.0), 0, 1),
+    ]
+    assert vectors.link_vectors(table.limit(0)).isEmpty()
+
+
 def labelled(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choices(["lorem", "ipsum", "dolor", "amet"], k=30)) for _ in range(120)]
