@@ -11,7 +11,8 @@ prefix to join on, and the rarest one lets the fewest places through:
 4. What remains is compared word by word.
 
 The benchmark is taken in blocks of bounded size, each of which is small
-enough to be sent to every task; the documents are never shuffled.
+enough to be sent to every task; the documents are never shuffled. Where it needs
+several blocks, what one finds is written before the next is loaded.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadstats.llm.rows import pack, unpack
+from squadstats.llm.staging import stage
 
 # Everything but digits, letters and non-ASCII bytes separates words; capitals become small letters.
 WORD_BYTES = bytes(
@@ -95,9 +98,7 @@ def find_windows(words: list[bytes], index: dict) -> tuple[list[int], list[int],
     return first, stop, sorted(items)
 
 
-def _matches(text: Column, index: dict, spark) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-
+def _matches(text: Column, shared: Broadcast) -> Column:
     @F.pandas_udf(RESULT)
     def match(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -139,15 +140,16 @@ def mark_benchmark_passages(
     window; ``ranges``: the word ranges hit (``first`` to before ``stop``). A
     column ``passages`` of ``docs`` is replaced. Null texts have no words.
     Items without an id mark words but are not named. An empty benchmark hits
-    nothing. ``block_bytes`` bounds the benchmark text that is in memory at
-    once; each further block costs one more pass over the documents.
+    nothing. ``block_bytes`` bounds the benchmark text whose windows are in memory
+    at once; where there are several blocks, each costs a pass over the documents
+    and a written copy of them.
     """
     text = F.col(f"`{text_column}`")
     items = benchmark.select(
         F.col(f"`{item_column}`").cast("string").alias("item"), F.col(f"`{item_text_column}`").alias("text")
     ).where("text is not null")
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    found = []
+    marked, packed_text = pack(docs), F.col("row").getField(text_column)
     for block in range(blocks):
         windows: dict[bytes, list[str]] = {}
         for item, item_text in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect():
@@ -156,8 +158,11 @@ def mark_benchmark_passages(
                 if item is not None:
                     windows[window].append(item)
         counts = _word_counts(docs, text, {w for window in windows for w in window.split()}) if windows else {}
-        found.append(_matches(text, _file_by_rarest(windows, counts), docs.sparkSession))
-    marked = pack(docs, **{f"block_{i}": column for i, column in enumerate(found)})
+        shared = docs.sparkSession.sparkContext.broadcast(_file_by_rarest(windows, counts))
+        marked = marked.withColumn(f"block_{block}", _matches(packed_text, shared))
+        if blocks > 1:
+            marked = stage(marked, "benchmark-passages")
+            shared.unpersist()
     parts = [F.col(f"block_{i}") for i in range(blocks)]
     ranges = F.concat(*(F.arrays_zip(p["first"].alias("first"), p["stop"].alias("stop")) for p in parts))
     passages = F.struct(
