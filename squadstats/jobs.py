@@ -29,6 +29,9 @@ LOAD_TIME = "2026-07-31 18:00:00"
 LATER_LOAD_TIME = "2026-08-01 06:30:00"
 SAME_DAY_LATER_TIME = "2026-07-31 21:45:00"
 
+# Files of player lines that the stream takes up in one batch.
+STREAM_BATCH_BYTES = 256 * 2**20
+
 
 def _players(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "players")
@@ -106,12 +109,11 @@ def load_day_problems(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_team_stats(spark: SparkSession, d: str) -> DataFrame:
-    lines_schema = read_table(spark, d, "player_lines", spread=True).schema
+    # As a pattern, the path may be one file or a folder of files.
     stream = (
-        spark.readStream.schema(lines_schema)
-        .option("pathGlobFilter", "player_lines.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(d)
+        spark.readStream.schema(read_table(spark, d, "player_lines").schema)
+        .option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+        .parquet(f"{d.rstrip('/')}/player_lines.parque[t]")
     )
     state = new_folder(spark, "stream")
     query = team_stats_stream.start_team_stats_stream(
