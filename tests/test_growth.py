@@ -1,10 +1,12 @@
 """Work and memory that must not grow faster than the input."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
 from squadstats.functions.json_records import _with_plain_records
+from squadstats.operators.competition import competition_leaders
 from squadstats.operators.leaderboards import best_values, with_order
 from squadstats.schemas import METRICS, PLAYER_FIELDS, PLAYER_INT_FIELDS, PLAYER_NULLABLE_FIELDS
 from tests.conftest import DEFAULT_PLAYER, make_players
@@ -30,6 +32,23 @@ def test_best_values_by_file_and_line_need_no_sort_of_all_rows(spark):
     assert tuple(in_b.first()["_first_ord"]) == ("b", None)
 
 
+def test_competition_leaders_group_only_players_that_may_lead(spark):
+    draw = random.Random(5)
+    rows = [{"nationality": f"T{i % 7}", "goalsScored": str(draw.randrange(-2, 90))} for i in range(600)]
+    players = make_players(spark, rows).withColumn("playerName", F.concat(F.lit("P"), F.col("row_ord") % 400))
+    found = competition_leaders(players)
+    assert "hashpartitioning(nationality" not in plan_of(found)
+
+    best = {}
+    for r in players.collect():
+        key = (r.nationality, r.playerName)
+        best[key] = max(best.get(key, -9), int(r.goalsScored))
+    places = {k: 1 + sum(other > v for other in best.values()) for k, v in best.items()}
+    expected = {(places[k], *k, float(v)) for k, v in best.items() if v > 0 and places[k] <= 10}
+    got = found.filter("metric = 'goalsScored'").select("place", "teamName", "playerName", "value").collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
 def test_plain_lines_are_read_without_a_variant(spark):
     # Made-up lines; the last four are no plain records.
     plain = [DEFAULT_PLAYER, DEFAULT_PLAYER | {"nationalTeamJerseyNumber": None}, DEFAULT_PLAYER | {"fifaRanking": "7", "club": 'a"é'}]
