@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from squadstats.operators import checks, competition, percentiles, quality, rankings, team_names, typed
 from squadstats.plans import batch_job, leaders_flat, squad_exports, team_stats as ts
 from squadstats.plans.leaderboard_changes import leaderboard_changes as changes_between_loads
-from squadstats.scratch import new_folder
+from squadstats.scratch import new_folder, stage
 from squadstats.sinks import json_export, stats_table
 from squadstats.sources import json_arrays, json_lines
 from squadstats.sources.tables import read_table
@@ -359,7 +359,7 @@ def latest_team_stats(spark: SparkSession, d: str) -> DataFrame:
 
 def upsert_team_stats(spark: SparkSession, d: str) -> DataFrame:
     table = new_stats_table(spark)
-    first = _table_rows_at(spark, d, LOAD_TIME)
+    first = stage(_table_rows_at(spark, d, LOAD_TIME), "first-load")
     stats_table.append_stats_table(spark, first, table)
     stats_table.append_stats_table(spark, first, table)
     rerun = _table_rows_at(spark, d, SAME_DAY_LATER_TIME)

@@ -5,11 +5,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from squadstats import jobs
 from squadstats.functions.json_records import _with_plain_records
 from squadstats.operators.competition import competition_leaders
 from squadstats.operators.leaderboards import best_values, with_order
 from squadstats.schemas import METRICS, PLAYER_FIELDS, PLAYER_INT_FIELDS, PLAYER_NULLABLE_FIELDS
-from tests.conftest import DEFAULT_PLAYER, make_players
+from squadstats.sinks import stats_table
+from tests.conftest import DEFAULT_PLAYER, make_players, make_rankings
 
 
 def plan_of(df):
@@ -65,3 +67,12 @@ def test_plain_lines_are_read_without_a_variant(spark):
     rows = read.orderBy("n").collect()
     assert [r["_dplain"].asDict() for r in rows[:3]] == [plain[0], plain[1], plain[2] | {"fifaRanking": 7}]
     assert [r["_dtext"] for r in rows] == [None] * 3 + others
+
+
+def test_a_load_appended_twice_is_computed_once(spark, tmp_folder, monkeypatch):
+    make_players(spark, [{"savePercentage": "10%"}]).write.parquet(f"{tmp_folder}/players.parquet")
+    make_rankings(spark, [("Team A", 7)]).write.parquet(f"{tmp_folder}/team_rankings.parquet")
+    plans, append = [], stats_table.append_stats_table
+    monkeypatch.setattr(stats_table, "append_stats_table", lambda s, rows, table: (plans.append(plan_of(rows)), append(s, rows, table)))
+    assert jobs.upsert_team_stats(spark, tmp_folder).count() == 1
+    assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
