@@ -9,6 +9,7 @@ from squadstats import jobs
 from squadstats.functions.json_records import _with_plain_records
 from squadstats.operators.competition import competition_leaders
 from squadstats.operators.leaderboards import best_values, with_order
+from squadstats.plans.batch_job import decoded_with_reasons
 from squadstats.schemas import METRICS, PLAYER_FIELDS, PLAYER_INT_FIELDS, PLAYER_NULLABLE_FIELDS
 from squadstats.sinks import stats_table
 from tests.conftest import DEFAULT_PLAYER, make_players, make_rankings
@@ -69,6 +70,11 @@ def test_plain_lines_are_read_without_a_variant(spark):
     assert [r["_dtext"] for r in rows] == [None] * 3 + others
 
 
+def test_only_bad_lines_keep_their_text(spark):
+    lines = spark.createDataFrame([("f", 1, json.dumps(DEFAULT_PLAYER)), ("f", 2, "{broken")], "file_name string, line_no bigint, line string")
+    assert {r.line_no: r.line for r in decoded_with_reasons(spark, lines).collect()} == {1: None, 2: "{broken"}
+
+
 def test_a_load_appended_twice_is_computed_once(spark, tmp_folder, monkeypatch):
     make_players(spark, [{"savePercentage": "10%"}]).write.parquet(f"{tmp_folder}/players.parquet")
     make_rankings(spark, [("Team A", 7)]).write.parquet(f"{tmp_folder}/team_rankings.parquet")
