@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadstats.operators.small_tables import checked_broadcast
 from squadstats.plans.batch_job import QUARANTINE_COLUMNS, daily_rows, landing_day
-from squadstats.schemas import stats_table_schema
+from squadstats.schemas import PLAYER_FIELDS, stats_table_schema
 from squadstats.sinks.stats_table import PARTITION_COLUMN, empty_folder, fresh_folder
 from squadstats.sources.json_lines import player_line_checks, with_nationality_check
 
@@ -98,6 +98,13 @@ def reload_late_days(
     load_landing_days(spark, lines, ranking_lines, table, quarantine, report_path, ingestion_time)
 
 
+def may_have_more_fields(line: str = "line") -> Column:
+    """False for lines that can't hold all fields of a player record and another one:
+    each field has a colon, and these have too few."""
+    colons = F.length(line) - F.length(F.replace(F.col(line), F.lit(":"), F.lit("")))
+    return colons > len(PLAYER_FIELDS)
+
+
 def replay_quarantine(
     spark: SparkSession,
     player_lines: DataFrame,
@@ -115,7 +122,7 @@ def replay_quarantine(
     ``report_path``; days without a recovered line are left alone.
     """
     dated = player_lines.withColumn(DAY, landing_day())
-    extended = player_line_checks(dated).filter(F.col("_reason") == "unknown_key").select(*dated.columns)
+    extended = player_line_checks(dated.filter(may_have_more_fields())).filter(F.col("_reason") == "unknown_key").select(*dated.columns)
     tolerated = with_nationality_check(player_line_checks(extended, unknown_keys="ignore"))
     recovered = checked_broadcast(tolerated.filter(F.col("_reason").isNull()).select(DAY).distinct())
     lines = dated.join(recovered, DAY, "left_semi").select(*player_lines.columns)

@@ -10,6 +10,7 @@ from squadstats.functions.json_records import _with_plain_records
 from squadstats.operators.competition import competition_leaders
 from squadstats.operators.leaderboards import best_values, with_order
 from squadstats.plans.batch_job import decoded_with_reasons
+from squadstats.plans.landing_days import may_have_more_fields
 from squadstats.schemas import METRICS, PLAYER_FIELDS, PLAYER_INT_FIELDS, PLAYER_NULLABLE_FIELDS
 from squadstats.sinks import stats_table
 from tests.conftest import DEFAULT_PLAYER, make_players, make_rankings
@@ -70,6 +71,12 @@ def test_plain_lines_are_read_without_a_variant(spark):
     assert [r["_dtext"] for r in rows] == [None] * 3 + others
 
 
+def test_only_longer_lines_are_looked_at_for_more_fields(spark):
+    texts = [json.dumps(DEFAULT_PLAYER), json.dumps(DEFAULT_PLAYER | {"added": 1}), "{broken"]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    assert [r.line for r in lines.filter(may_have_more_fields()).collect()] == [texts[1]]
+
+
 def test_only_bad_lines_keep_their_text(spark):
     lines = spark.createDataFrame([("f", 1, json.dumps(DEFAULT_PLAYER)), ("f", 2, "{broken")], "file_name string, line_no bigint, line string")
     assert {r.line_no: r.line for r in decoded_with_reasons(spark, lines).collect()} == {1: None, 2: "{broken"}
