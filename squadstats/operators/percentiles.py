player_percentiles: bring each player's rows together once

Symptom: the shuffle was about four times the size of the players table.
Evidence: on 1.8 million player rows (0.05 GB), two stages each scanned the table, parsed all rates and shuffled 99 MB of players: one for the ranks, one for the result.
Fix: each player's best rates are computed once and staged; the ranks and the result both read them from there. The ranks are still broadcast only after their size is checked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 512 s, shuffle 2.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.74 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2659 -> 2007 s, shuffle 11.97 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 4.46 GB, longest task 26 -> 47 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 639 -> 506 s, shuffle 1.98 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.74 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squadstats.functions.numbers import parsed_value
 from squadstats.operators.small_tables import checked_broadcast
 from squadstats.schemas import METRICS
+from squadstats.scratch import stage
 
 PLAYER_KEY = ["nationality", "playerName", "playerDob", "position"]
 RATES = [m for m in METRICS if m.kind == "float"]
@@ -20,18 +21,14 @@ def player_percentiles(players: DataFrame) -> DataFrame:
     position count for nobody. Ties share a percentile, 0.0 and -0.0 are equal, and
     NaN is above all numbers. Ranks are exact, yet no task sorts a position's
     players: only its different values are put in order, each with its number of
-    players, and every player looks up their own.
+    players, and every player looks up their own. Players are brought together once
+    and staged, since both the ranks and the result need them.
     """
     # Adding zero turns -0.0 into 0.0.
     best = [F.max(parsed_value(m.source, m.kind) + F.lit(0.0).cast("float")).alias(m.source) for m in RATES]
     values = F.array(*[F.struct(F.lit(m.source).alias("metric"), F.col(m.source).alias("value")) for m in RATES])
-    rated = (
-        players.filter(F.col("position") != "")
-        .groupBy(*PLAYER_KEY)
-        .agg(*best)
-        .select(*PLAYER_KEY, F.inline(values))
-        .filter(F.col("value").isNotNull())
-    )
+    merged = stage(players.filter(F.col("position") != "").groupBy(*PLAYER_KEY).agg(*best), "player-rates")
+    rated = merged.select(*PLAYER_KEY, F.inline(values)).filter(F.col("value").isNotNull())
     group = Window.partitionBy("metric", "position")
     lower = group.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     ranks = (

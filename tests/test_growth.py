@@ -9,6 +9,7 @@ from squadstats import jobs
 from squadstats.functions.json_records import _with_plain_records
 from squadstats.operators.competition import competition_leaders
 from squadstats.operators.leaderboards import best_values, with_order
+from squadstats.operators.percentiles import player_percentiles
 from squadstats.plans.batch_job import decoded_with_reasons
 from squadstats.plans.landing_days import may_have_more_fields
 from squadstats.schemas import METRICS, PLAYER_FIELDS, PLAYER_INT_FIELDS, PLAYER_NULLABLE_FIELDS
@@ -53,6 +54,17 @@ def test_competition_leaders_group_only_players_that_may_lead(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_percentiles_bring_players_together_once(spark):
+    # A question mark stands for null.
+    rows = [("P0", "MF", "1.5"), ("P0", "MF", "2.5"), ("?", "MF", "0.5"), ("P1", "MF", "?"), ("P2", "?", "9")]
+    named = [{"playerName": n, "position": p, "tacklesPerNinety": t} for n, p, t in rows]
+    players = make_players(spark, named).replace("?", None)
+    found = player_percentiles(players)
+    assert "hashpartitioning(nationality" not in plan_of(found)
+    tackles = found.filter("metric = 'tacklesPerNinety'").select("playerName", "value", "peers", "percentile").collect()
+    assert {tuple(r) for r in tackles} == {("P0", 2.5, 2, 50.0), (None, 0.5, 2, 0.0)} and len(tackles) == 2
+
+
 def test_plain_lines_are_read_without_a_variant(spark):
     # Made-up lines; the last four are no plain records.
     plain = [DEFAULT_PLAYER, DEFAULT_PLAYER | {"nationalTeamJerseyNumber": None}, DEFAULT_PLAYER | {"fifaRanking": "7", "club": 'a"é'}]
