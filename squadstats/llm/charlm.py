@@ -29,13 +29,14 @@ DISCOUNT = 0.75
 WORDS_AT_ONCE = 200_000
 WORDS_KEPT = 500_000
 LETTERS_AT_ONCE = 4_000_000
-# ASCII characters that are no letters separate words.
-TO_BLANK = {code: " " for code in range(128) if not chr(code).isalpha()}
+# ASCII characters that are no letters separate words. In UTF-8, all others have bytes from 128 only.
+TO_BLANK = bytes(code if code >= 128 or chr(code).isalpha() else ord(" ") for code in range(256))
 
 
 def letter_words(text: str | None) -> list[str]:
     """The words of a text in small letters, split at everything in ASCII that is no letter."""
-    return (text or "").lower().translate(TO_BLANK).split()
+    letters = (text or "").lower().encode("utf-8", "surrogatepass").translate(TO_BLANK)
+    return letters.decode("utf-8", "surrogatepass").split()
 
 
 def hashed(grams: np.ndarray) -> np.ndarray:
