@@ -13,10 +13,10 @@ number of different letter sequences in words, not on the number of texts.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -59,8 +59,10 @@ def word_ngrams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, n
     word = np.repeat(np.arange(len(words)), lengths)
     ends = np.arange(len(word)) + order - 1 + word * (order - 2)
     windows = np.lib.stride_tricks.sliding_window_view(codes, order)[ends - order + 1]
-    _, first, which = np.unique(hashed(windows), return_index=True, return_inverse=True)
-    return windows[first], which, word
+    keys = hashed(windows)
+    # Numbers are given in order of appearance, which is the order of the first windows, too.
+    which, _ = pd.factorize(keys)
+    return windows[~pd.Series(keys).duplicated().to_numpy()], which, word
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
@@ -128,18 +130,20 @@ class WordScores:
 
     def __init__(self, models: CharacterModels) -> None:
         self.models = models
-        self.rows: dict[str, int] = {}
+        # A word that is looked up for the first time gets the next row.
+        self.rows: dict[str, int] = defaultdict(count().__next__)
         self.scores = np.zeros((0, len(models.levels)))
 
-    def of(self, texts: list[list[str]]) -> list[np.ndarray]:
+    def of(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         """For each text's words, one row of log-likelihoods per word."""
         if len(self.rows) > WORDS_KEPT:
             self.__init__(self.models)
-        new = list(set(chain.from_iterable(texts)).difference(self.rows))
+        known = len(self.rows)
+        rows = [np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words)) for words in texts]
+        new = list(islice(self.rows, known, None))
         if new:
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.scores = np.concatenate([self.scores, self.models.word_scores(new)])
-        return [self.scores[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))] for words in texts]
+        return (self.scores.take(row, axis=0) for row in rows)
 
 
 def in_portions(texts: pd.Series) -> Iterator[list[list[str]]]:

@@ -1,6 +1,10 @@
 """Words and their letter sequences against plain counting. All texts are made up for these tests."""
 
-from squadstats.llm.charlm import letter_words
+from collections import Counter
+
+import numpy as np
+
+from squadstats.llm.charlm import CharacterModels, WordScores, letter_words, word_ngrams
 
 
 def test_words_are_split_at_ascii_that_is_no_letter():
@@ -10,3 +14,27 @@ def test_words_are_split_at_ascii_that_is_no_letter():
     plain = "".join(c if ord(c) > 127 or c.isalpha() else " " for c in text.lower())
     assert letter_words(text) == plain.split()
     assert letter_words(None) == letter_words("") == letter_words(" 12 !?\n") == []
+
+
+def test_every_letter_ends_one_ngram():
+    words = ["abab", "b", "żab", "abab"]
+    grams, which, word = word_ngrams(words, 3)
+    texts = ["".join(map(chr, gram)) for gram in grams]
+    assert len(set(texts)) == len(texts)
+    found = Counter((int(w), texts[g]) for w, g in zip(word, which))
+    assert found == Counter((i, f"  {w} "[end - 2 : end + 1]) for i, w in enumerate(words) for end in range(2, len(w) + 3))
+
+
+def test_a_word_is_scored_once_however_often_it_comes(monkeypatch):
+    scored = []
+
+    def lengths(models, words):
+        scored.extend(words)
+        return np.array([[len(word), 1.0] for word in words])
+
+    monkeypatch.setattr(CharacterModels, "word_scores", lengths)
+    words = WordScores(CharacterModels(3, 0.0, {"a": [], "b": []}))
+    texts = [["no", "yes", "no"], [], ["maybe", "yes"]]
+    for _ in range(2):
+        assert [scores[:, 0].tolist() for scores in words.of(texts)] == [[2, 3, 2], [], [5, 3]]
+    assert scored == ["no", "yes", "maybe"]
