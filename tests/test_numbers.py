@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from squadstats.functions.numbers import float_value, int_value, table_number
+from squadstats.functions.numbers import float_core, float_value, int_value, table_number
 
 INT_CASES = [
     ("7", 7),
@@ -74,3 +74,13 @@ def test_rates_widen_through_shortest_text(spark):
     assert got[1] == 2.1
     assert math.isnan(got[2])
     assert got[3] is None
+
+
+def test_padding_of_a_rate_is_passed_over_without_a_copy_of_the_text(spark):
+    padding = "".join(map(chr, range(0x21)))
+    texts = [f"{before}{text}{after}" for text, _ in FLOAT_CASES for before in ("", padding, "\xa0") for after in ("", padding, "\x7f")]
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    parsed = df.select("t", float_value("t").alias("v"), float_value(float_core("t")).alias("stripped"))
+    assert parsed.filter("not (v <=> stripped)").isEmpty()
+    assert parsed.filter("v is not null").count() == 4 * sum(v is not None for _, v in FLOAT_CASES)
+    assert "trim" not in df.select(float_value("t"))._jdf.queryExecution().optimizedPlan().toString()
